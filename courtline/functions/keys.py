@@ -53,14 +53,18 @@ def encoded_seed(seed) -> Column:
     return F.when(digits != "", digits.try_cast("int"))
 
 
-def parse_matchup_id(id_col) -> Column:
-    """Parse ``Season_Team1_Team2`` into a struct (Valid, Season, Team1ID, Team2ID).
+def matchup_id_parts(id_col) -> Column:
+    """The ID trimmed of surrounding white space and split on ``_``."""
+    return F.split(F.regexp_replace(_col(id_col), r"^\s+|\s+$", ""), "_", -1)
+
+
+def parse_matchup_parts(parts) -> Column:
+    """Parse split ID parts into a struct (Valid, Season, Team1ID, Team2ID).
 
-    The ID is trimmed of surrounding white space and split on ``_``.  It is
-    valid when there are exactly three parts, each an optionally negative run
+    Valid when there are exactly three parts, each an optionally negative run
     of decimal digits that fits its type; otherwise all three numbers are NULL.
     """
-    parts = F.split(F.regexp_replace(_col(id_col), r"^\s+|\s+$", ""), "_", -1)
+    parts = _col(parts)
     p0, p1, p2 = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3))
     season = F.when(p0.rlike(_INT_TEXT), p0.try_cast("int"))
     team1 = F.when(p1.rlike(_INT_TEXT), p1.try_cast("bigint"))
@@ -75,6 +79,11 @@ def parse_matchup_id(id_col) -> Column:
     )
 
 
+def parse_matchup_id(id_col) -> Column:
+    """Parse ``Season_Team1_Team2`` into a struct (Valid, Season, Team1ID, Team2ID)."""
+    return parse_matchup_parts(matchup_id_parts(id_col))
+
+
 def format_matchup_id(season, team1, team2) -> Column:
     """``Season_Team1_Team2`` as plain decimal text; NULL if any part is NULL."""
     return F.concat(_col(season).cast("string"), F.lit("_"),

@@ -75,13 +75,14 @@ def with_clean_venue(games: DataFrame) -> DataFrame:
     return games.withColumn("WLoc", clean_venue("WLoc"))
 
 
-def team_games(games: DataFrame) -> DataFrame:
+def team_games(games: DataFrame, venue: bool = True) -> DataFrame:
     """Each game from both sides, in a single pass over the games.
 
     One row per (GameSeq, TeamID): TeamID, OppID, WinFlag, PointsScored,
-    PointsAllowed and the team's venue (cleaned; H and A swap for the loser).
+    PointsAllowed and, with ``venue``, the team's venue (cleaned; H and A swap
+    for the loser).  Without it WLoc is not read at all.
     """
-    venue = clean_venue("WLoc")
+    venue = clean_venue("WLoc") if venue else F.lit(None).cast("string")
     sides = F.array(
         F.struct(F.col("WTeamID").alias("TeamID"), F.col("LTeamID").alias("OppID"),
                  F.lit(1).alias("WinFlag"), F.col("WScore").alias("PointsScored"),

@@ -15,7 +15,8 @@ from courtline.functions.keys import (
     format_matchup_id,
     pair_high,
     pair_low,
-    parse_matchup_id,
+    matchup_id_parts,
+    parse_matchup_parts,
 )
 from courtline.operators.games import stage_rank
 
@@ -82,7 +83,8 @@ def head_to_head_records(games: DataFrame) -> DataFrame:
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Every request line with Valid, Season, Team1ID, Team2ID (NULL when invalid)."""
-    return requests.select("ID", parse_matchup_id("ID").alias("_p")).select(
+    split = requests.select("ID", matchup_id_parts("ID").alias("_parts"))
+    return split.select("ID", parse_matchup_parts("_parts").alias("_p")).select(
         "ID", "_p.Valid", "_p.Season", "_p.Team1ID", "_p.Team2ID")
 
 

@@ -23,7 +23,7 @@ def team_season_stats(games: DataFrame) -> DataFrame:
     ``games`` are valid games of the stages to count (normally regular only).
     Every team appearing in a game gets a row, listed or not.
     """
-    tg = team_games(games)
+    tg = team_games(games, venue=False)
     agg = tg.groupBy(*TEAM_SEASON).agg(
         F.sum("WinFlag").cast("bigint").alias("Wins"),
         F.count(F.lit(1)).alias("GamesPlayed"),
@@ -42,7 +42,7 @@ def team_season_stats(games: DataFrame) -> DataFrame:
 
 def win_loss_splits(games: DataFrame) -> DataFrame:
     """Per team-season and side ('win'/'loss'): games, mean points, overtime periods."""
-    tg = team_games(games)
+    tg = team_games(games, venue=False)
     return tg.groupBy(*TEAM_SEASON, F.when(F.col("WinFlag") == 1, F.lit("win"))
                       .otherwise(F.lit("loss")).alias("Side")).agg(
         F.count(F.lit(1)).alias("Games"),
@@ -83,7 +83,7 @@ def season_summary(games: DataFrame) -> DataFrame:
     NULL overtime counts as zero, so OTRate is total periods / games and can
     exceed 1.  Season stays in the key so appended seasons remain apart.
     """
-    tg = team_games(games)
+    tg = team_games(games, venue=False)
     agg = tg.groupBy(*TEAM_SEASON).agg(
         F.count(F.lit(1)).alias("Games"),
         F.sum("WinFlag").alias("_wins"),
@@ -99,7 +99,7 @@ def season_summary(games: DataFrame) -> DataFrame:
 
 def team_stats_long(games: DataFrame) -> DataFrame:
     """Career games, win rate and mean points per (League, TeamID), no season key."""
-    tg = team_games(games)
+    tg = team_games(games, venue=False)
     agg = tg.groupBy("League", "TeamID").agg(
         F.count(F.lit(1)).alias("games"),
         F.sum("WinFlag").alias("_wins"),
@@ -117,7 +117,7 @@ def active_team_seasons(games: DataFrame, teams: DataFrame) -> DataFrame:
     Games against unlisted opponents still count; unlisted teams get no row.
     A left-semi join against the team list keeps it a filter, not a product.
     """
-    tg = team_games(games)
+    tg = team_games(games, venue=False)
     counts = tg.groupBy(*TEAM_SEASON).agg(F.count(F.lit(1)).alias("Games"))
     listed = teams.select("League", "TeamID")
     return counts.join(listed, ["League", "TeamID"], "left_semi").select(*TEAM_SEASON, "Games")
