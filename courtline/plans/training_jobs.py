@@ -48,14 +48,23 @@ HOLDOUT_SCHEMA = ("League string, TrainRows bigint, TestRows bigint, Accuracy do
 FIT_THREADS = 8
 
 
+# Rows per partition of model inputs; MLlib runs one task per partition per
+# tree level, so tiny inputs spread over many partitions only add overhead.
+ROWS_PER_FIT_PARTITION = 200_000
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and cut its lineage.
 
     Model fitting runs many jobs over the same rows; a reliable checkpoint
-    keeps each plan small and survives the loss of executors.
+    keeps each plan small and survives the loss of executors.  The result is
+    coalesced to about one partition per 200,000 rows.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    saved = df.checkpoint(eager=True)
+    rows = saved.count()
+    wanted = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
+    return saved.coalesce(wanted) if wanted < saved.rdd.getNumPartitions() else saved
 
 
 def _parallel(fn: Callable, items: list) -> list:
@@ -78,6 +87,11 @@ def _holdout_metrics(scored: DataFrame) -> dict[str, dict]:
     return {r.League: r.asDict() for r in rows}
 
 
+def _scored_once(df: DataFrame) -> DataFrame:
+    """Score once and reuse: several metrics read the same predictions."""
+    return materialize(df)
+
+
 def _stratified(ts: DataFrame, seed: int = 42) -> DataFrame:
     return P.split_sides(ts, ["League", "Result"], seed, 0.2)
 
@@ -160,7 +174,7 @@ def train_league_models(spark: SparkSession, data_dir: str, model_dir: str | Non
     models = _fit_per_league(train, "random_forest", num_trees=num_trees, seed=seed)
     scored = _union([m.score(test.filter(F.col("League") == lg)) for lg, m in models.items()],
                     "League string, Result int, Pred double", spark)
-    metrics = _holdout_metrics(scored.select("League", "Result", "Pred"))
+    metrics = _holdout_metrics(_scored_once(scored.select("League", "Result", "Pred")))
     sizes = {r.League: (r.tr, r.te) for r in ts.groupBy("League").agg(
         F.count_if(F.col("Side") == "train").alias("tr"),
         F.count_if(F.col("Side") == "test").alias("te")).collect()}
@@ -230,7 +244,8 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5, num_trees: in
                                    ("validation", league_rows.filter(F.col("Fold") == fold)))]
 
     parts = [p for pair in _parallel(run, tasks) for p in pair]
-    scored = _union(parts, "League string, Fold int, Side string, Result int, Pred double", spark)
+    scored = _scored_once(_union(parts, "League string, Fold int, Side string, Result int, Pred double",
+                                 spark))
     by = ["League", "Fold", "Side"]
     out = (X.accuracy(scored, by).select(*by, "Rows", "Accuracy")
            .join(X.log_loss(scored, by).select(*by, "LogLoss"), by)
@@ -391,7 +406,7 @@ def season_holdout_backtest(spark: SparkSession, data_dir: str, split_season: in
     models = _fit_per_league(train, "random_forest", num_trees=100, seed=42, impute="median")
     scored = _union([m.score(test.filter(F.col("League") == lg)).select("League", "Result", "Pred")
                      for lg, m in models.items()], "League string, Result int, Pred double", spark)
-    metrics = _holdout_metrics(scored)
+    metrics = _holdout_metrics(_scored_once(scored))
     sizes = {r.League: (r.tr, r.te) for r in rows.groupBy("League").agg(
         F.count_if(F.col("Season") < split_season).alias("tr"),
         F.count_if(F.col("Season") >= split_season).alias("te")).collect()}
