@@ -9,7 +9,9 @@ from courtline.functions.keys import LEAGUE_DIGITS, fallback_label as fallback_e
 from courtline.operators import matchups as M
 from courtline.operators import stats as S
 from courtline.plans.inputs import regular_games, team_season_table, valid_games, with_games
+from courtline.session import work_dir
 from courtline.sources import tables
+from courtline.sources.sinks import read_feature_tables, write_feature_tables
 
 # Parsed requests in DuckDB: trimmed, split on '_', three optionally negative
 # decimal integers that fit their types.
@@ -143,6 +145,20 @@ def submission_features(spark: SparkSession, data_dir: str) -> DataFrame:
 SUBMISSION_FEATURES_SQL = with_requests("SELECT * FROM submission_features")
 
 
+def generate_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The feature-generation job: write per-league feature tables and quarantine bad IDs.
+
+    Features go to ``out_dir/features/League=*`` as CSV with a header
+    (overwriting); request IDs that do not parse go to
+    ``out_dir/rejected_requests`` with a reason.  Returns the written tables.
+    """
+    out_dir = out_dir or work_dir(spark, "features")
+    requests = tables.matchup_requests(spark, data_dir)
+    feats = M.submission_features(requests, team_season_table(spark, data_dir))
+    write_feature_tables(feats, M.rejected_requests(requests), out_dir)
+    return read_feature_tables(spark, out_dir)
+
+
 def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season statistic differences for every tournament game, winner as Team1."""
     return M.matchup_features(valid_games(spark, data_dir, ("tourney",)),

@@ -64,3 +64,17 @@ def test_missing_pairs_are_logged(spark, caplog):
     assert n == lookup.filter("MatchedID IS NULL").count()
     if n:
         assert "no feature row" in caplog.text
+
+
+def test_feature_generation_writes_league_tables_and_rejects(spark, scratch):
+    import os
+    d = sf_dir("odd")
+    out = J.generate_features(spark, d, f"{scratch}/out")
+    assert_same(out, d, J.SUBMISSION_FEATURES_SQL)
+    assert sorted(p for p in os.listdir(f"{scratch}/out/features") if p.startswith("League=")) == \
+        ["League=M", "League=W"]
+    rejected = spark.read.option("header", True).csv(f"{scratch}/out/rejected_requests")
+    assert rejected.count() == J.matchup_id_parse(spark, d).filter("NOT Valid").count()
+    # running again overwrites instead of appending
+    again = J.generate_features(spark, d, f"{scratch}/out")
+    assert again.count() == J.submission_features(spark, d).count()
