@@ -175,3 +175,21 @@ def distinct_keys(games: DataFrame, teams: DataFrame, seeds: DataFrame) -> DataF
     out = leagues.join(seeded, "League", "left")
     return out.select("League", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                   for c in ("Seasons", "PlayingTeams", "ListedTeams", "SeededTeams")])
+
+
+def strength_of_schedule(games: DataFrame) -> DataFrame:
+    """Per team-season, the mean season record of the opponents it played.
+
+    Each game counts its opponent once, so an opponent met twice weighs
+    twice.  OppWinPct and OppPointDiff are the means, over the team's games,
+    of the opponent's season WinPct and PointDiff in the same games.
+    """
+    stats = team_season_stats(games).select(
+        "League", "Season", F.col("TeamID").alias("OppID"),
+        F.col("WinPct").alias("_opp_win_pct"), F.col("PointDiff").alias("_opp_point_diff"))
+    tg = team_games(games, venue=False).select(*TEAM_SEASON, "OppID")
+    joined = tg.join(stats, ["League", "Season", "OppID"], "inner")
+    return joined.groupBy(*TEAM_SEASON).agg(
+        F.count(F.lit(1)).alias("Games"),
+        F.avg("_opp_win_pct").alias("OppWinPct"),
+        F.avg("_opp_point_diff").alias("OppPointDiff"))

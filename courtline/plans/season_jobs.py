@@ -181,6 +181,21 @@ PREVIEW_SQL = with_games(
     "SELECT * FROM team_season_stats ORDER BY League, Season, TeamID LIMIT 5")
 
 
+def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean regular-season record of each team-season's opponents."""
+    return S.strength_of_schedule(regular_games(spark, data_dir))
+
+
+STRENGTH_OF_SCHEDULE_SQL = with_games("""
+SELECT g.League, g.Season, g.TeamID, count(*)::BIGINT AS Games, avg(o.WinPct) AS OppWinPct,
+       avg(o.PointDiff) AS OppPointDiff
+FROM team_games g
+JOIN team_season_stats o ON o.League = g.League AND o.Season = g.Season AND o.TeamID = g.OppID
+WHERE g.Stage = 'regular'
+GROUP BY g.League, g.Season, g.TeamID
+""")
+
+
 # --- games ------------------------------------------------------------------
 
 def team_games(spark: SparkSession, data_dir: str) -> DataFrame:

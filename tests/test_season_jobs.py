@@ -25,6 +25,7 @@ CASES = [
     (J.cumulative_record, J.CUMULATIVE_RECORD_SQL),
     (J.momentum, J.MOMENTUM_SQL),
     (J.momentum_summary, J.MOMENTUM_SUMMARY_SQL),
+    (J.strength_of_schedule, J.STRENGTH_OF_SCHEDULE_SQL),
 ]
 
 
