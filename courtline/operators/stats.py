@@ -193,3 +193,24 @@ def strength_of_schedule(games: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("Games"),
         F.avg("_opp_win_pct").alias("OppWinPct"),
         F.avg("_opp_point_diff").alias("OppPointDiff"))
+
+
+def seed_performance(tourney_games: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Tournament record by seed number per league, across all seasons.
+
+    Each team's seed is its one seed of that season (smallest non-null seed
+    string); unseeded or unparsable seeds fall out.  Margin is points for
+    minus points against, so AvgMargin is negative for losing seeds.
+    """
+    one_seed = seeds.groupBy(*TEAM_SEASON).agg(F.min("Seed").alias("Seed")) \
+        .select(*TEAM_SEASON, seed_number("Seed").alias("SeedNumber")) \
+        .filter(F.col("SeedNumber").isNotNull())
+    tg = team_games(tourney_games, venue=False).select(*TEAM_SEASON, "WinFlag", "PointsScored",
+                                                       "PointsAllowed")
+    j = tg.join(one_seed, TEAM_SEASON, "inner")
+    agg = j.groupBy("League", "SeedNumber").agg(
+        F.count(F.lit(1)).alias("Games"),
+        F.sum("WinFlag").cast("bigint").alias("Wins"),
+        F.avg(F.col("PointsScored") - F.col("PointsAllowed")).alias("AvgMargin"))
+    return agg.select("League", "SeedNumber", "Games", "Wins",
+                      (F.col("Wins") / F.col("Games")).alias("WinPct"), "AvgMargin")

@@ -196,6 +196,25 @@ GROUP BY g.League, g.Season, g.TeamID
 """)
 
 
+def seed_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tournament win rate and mean margin by seed number per league."""
+    return S.seed_performance(valid_games(spark, data_dir, ("tourney",)),
+                              tables.tourney_seeds(spark, data_dir))
+
+
+SEED_PERFORMANCE_SQL = with_games("""
+s AS (SELECT League, Season, TeamID, min(Seed) AS Seed FROM tourney_seeds GROUP BY ALL),
+n AS (SELECT League, Season, TeamID,
+             CASE WHEN regexp_matches(trim(substr(Seed, 2, 2)), '^[+-]?[0-9]+$')
+                  THEN TRY_CAST(trim(substr(Seed, 2, 2)) AS INTEGER) END AS SeedNumber FROM s)
+SELECT g.League, n.SeedNumber, count(*)::BIGINT AS Games, sum(g.WinFlag)::BIGINT AS Wins,
+       sum(g.WinFlag) / count(*) AS WinPct, avg(g.PointsScored - g.PointsAllowed) AS AvgMargin
+FROM team_games g JOIN n USING (League, Season, TeamID)
+WHERE g.Stage = 'tourney' AND n.SeedNumber IS NOT NULL
+GROUP BY g.League, n.SeedNumber
+""")
+
+
 # --- games ------------------------------------------------------------------
 
 def team_games(spark: SparkSession, data_dir: str) -> DataFrame:

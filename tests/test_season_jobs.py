@@ -26,6 +26,7 @@ CASES = [
     (J.momentum, J.MOMENTUM_SQL),
     (J.momentum_summary, J.MOMENTUM_SUMMARY_SQL),
     (J.strength_of_schedule, J.STRENGTH_OF_SCHEDULE_SQL),
+    (J.seed_performance, J.SEED_PERFORMANCE_SQL),
 ]
 
 
