@@ -120,12 +120,21 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 
 def approx_distinct_opponents(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct opponents per team (HyperLogLog), exact games and seasons."""
-    tg = G.team_games(valid_games(spark, data_dir))
-    return tg.groupBy("League", "TeamID").agg(
-        F.approx_count_distinct("OppID", rsd).cast("bigint").alias("Opponents"),
-        F.count(F.lit(1)).alias("Games"),
-        F.count_distinct("Season").alias("Seasons"))
+    """Approximate distinct opponents per team (HyperLogLog), exact games and seasons.
+
+    The sketch runs in its own aggregate; exact season counts come from a
+    per-(team, season) pre-aggregate, so no distinct-expansion of the rows is
+    needed.  With a relative standard deviation of 1% the 5% bound is five
+    standard deviations wide.
+    """
+    tg = G.team_games(valid_games(spark, data_dir), venue=False)
+    opponents = tg.groupBy("League", "TeamID").agg(
+        F.approx_count_distinct("OppID", rsd).cast("bigint").alias("Opponents"))
+    per_season = tg.groupBy("League", "TeamID", "Season").agg(F.count(F.lit(1)).alias("_games"))
+    exact = per_season.groupBy("League", "TeamID").agg(
+        F.sum("_games").cast("bigint").alias("Games"), F.count(F.lit(1)).alias("Seasons"))
+    return opponents.join(exact, ["League", "TeamID"]).select(
+        "League", "TeamID", "Opponents", "Games", "Seasons")
 
 
 def results_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
