@@ -134,9 +134,10 @@ def incremental_merge(spark: SparkSession, raw: DataFrame, store_dir: str, years
     """Consume ``raw`` in LoadedAt order, batch by batch, upserting the store.
 
     A batch is the rows whose LoadedAt falls in ``years`` calendar years (in
-    the session time zone).  Progress (the first year not yet merged) is
-    recorded under ``store_dir/_progress`` after each batch; a new run resumes
-    there.  ``stop_after`` stops after that many batches.
+    the session time zone).  Progress (the first year not yet merged and the
+    last LoadedAt merged) is recorded under ``store_dir/_progress`` after each
+    batch; a new run resumes there.  ``stop_after`` stops after that many
+    batches.
     """
     store_path, progress = f"{store_dir}/games", f"{store_dir}/_progress"
     done = _read_marker(spark, progress)
@@ -148,7 +149,9 @@ def incremental_merge(spark: SparkSession, raw: DataFrame, store_dir: str, years
             continue
         batch = raw.filter((loaded_year >= start) & (loaded_year < start + years))
         merge_batch(spark, batch, store_path, f"{store_dir}/_staging")
-        _write_marker(spark, progress, {"next_year": start + years})
+        last = batch.agg(F.max("LoadedAt").alias("m")).first().m
+        _write_marker(spark, progress, {"next_year": start + years,
+                                        "last_loaded_at": last.isoformat() if last else None})
         merged += 1
         log.info("merged results loaded in %d-%d", start, start + years - 1)
         if stop_after is not None and merged >= stop_after:
