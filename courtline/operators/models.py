@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators.matchups import DIFF_FEATURES
+from courtline.operators.quantiles import exact_quantiles
 
 # Deepest tree MLlib accepts; stands for "unlimited" depth.
 MAX_TREE_DEPTH = 30
@@ -143,10 +144,12 @@ def fit_league_model(train: DataFrame, league: str, kind: str = "random_forest",
     features = usable_features(train, list(features or DIFF_FEATURES))
     counts = check_training_input(train)
     fills: dict[str, float] = {}
-    if impute:
-        agg = (F.percentile(F.col(c).cast("double"), 0.5) if impute == "median"
-               else F.avg(F.col(c).cast("double")) for c in features)
-        row = train.agg(*[a.alias(c) for a, c in zip(agg, features)]).first()
+    if impute == "median":
+        medians = exact_quantiles(train, features, [], [0.5]).collect()
+        fills = {c: None for c in features}
+        fills.update({r.Feature: r.Value for r in medians})
+    elif impute:
+        row = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in features]).first()
         fills = {c: row[c] for c in features}
     model = LeagueModel(league, kind, features, fills, pipeline=None)
     prepared = model.prepare(train)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtline.operators.quantiles import exact_medians_wide
 from courtline.operators.windows import blocked_row_number
 
 HASH_BLOCK_BITS = 10
@@ -28,12 +29,11 @@ def _stats_join(df: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:
 def fit_medians(df: DataFrame, features: list[str], by: list[str]) -> DataFrame:
     """Exact median (interpolated between the two middle values) per group.
 
-    Spark's exact ``percentile`` keeps one counter per distinct value and
-    merges partial counters map-side; the feature differences here take a
-    bounded set of values (ratios of small game counts, score averages).
+    Computed by :func:`courtline.operators.quantiles.exact_quantiles`, so no
+    group's values are gathered in one task.  A feature without values in a
+    group gets a NULL fill.
     """
-    return df.groupBy(*by).agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(f"_fill_{c}")
-                                 for c in features])
+    return exact_medians_wide(df, features, by)
 
 
 def fit_means(df: DataFrame, features: list[str], by: list[str]) -> DataFrame:

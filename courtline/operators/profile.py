@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.keys import VENUES, clean_venue
+from courtline.operators.quantiles import exact_quantiles
 
 
 def _stack(cols: list[str], value_type: str) -> Column:
@@ -36,19 +37,19 @@ def null_profile(raw: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per column.
 
-    Quartiles are exact (linear interpolation between order statistics).  The
-    exact percentile keeps one counter per distinct value per column; the
-    columns summarised here have small value domains (seasons, days, scores).
+    Quartiles are exact (linear interpolation between order statistics) and
+    come from :func:`courtline.operators.quantiles.exact_quantiles`.
     """
     long = df.select(_stack(cols, "DOUBLE")).filter(F.col("x").isNotNull())
-    q = F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     agg = long.groupBy("ColumnName").agg(
         F.count(F.lit(1)).alias("Count"), F.avg("x").alias("Mean"),
-        F.stddev_samp("x").alias("Std"), F.min("x").alias("Min"), q.alias("_q"),
-        F.max("x").alias("Max"))
-    return agg.select("ColumnName", "Count", "Mean", "Std", "Min",
-                      F.col("_q")[0].alias("Q25"), F.col("_q")[1].alias("Q50"),
-                      F.col("_q")[2].alias("Q75"), "Max")
+        F.stddev_samp("x").alias("Std"), F.min("x").alias("Min"), F.max("x").alias("Max"))
+    q = exact_quantiles(df, cols, [], [0.25, 0.5, 0.75])
+    quartiles = q.groupBy(F.col("Feature").alias("ColumnName")).pivot("P", [0.25, 0.5, 0.75]) \
+        .agg(F.first("Value"))
+    quartiles = quartiles.toDF("ColumnName", "Q25", "Q50", "Q75")
+    return agg.join(quartiles, "ColumnName", "left").select(
+        "ColumnName", "Count", "Mean", "Std", "Min", "Q25", "Q50", "Q75", "Max")
 
 
 def location_counts(games: DataFrame) -> DataFrame:
