@@ -26,7 +26,16 @@ def test_no_python_udf_and_no_cartesian_product(spark, job):
     assert "CartesianProduct" not in plan
 
 
-def test_scan_reads_only_needed_columns(spark):
+def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = _plan(season_jobs.team_season_stats(spark, sf_dir("sf0.001")))
-    assert "NumOT" not in plan.split("FileScan")[1].split("]")[0]
-    assert "WindowGroupLimit" in plan
+    scan = plan.split("FileScan")[1]
+    assert "NumOT" not in scan.split("]")[0]
+    assert "EqualTo(Stage,regular)" in scan.split("PushedFilters: ")[1].split("]")[0]
+
+
+def test_latest_version_drops_repeats_before_the_shuffle(spark):
+    from courtline.operators.games import latest_versions
+    from courtline.sources import tables
+    plan = _plan(latest_versions(tables.game_results(spark, sf_dir("sf0.001"))))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
