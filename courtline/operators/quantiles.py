@@ -16,6 +16,12 @@ passes:
    the bracket are counted.  The two order statistics are then read off and
    interpolated.
 
+Before that, values are reduced to (value, count) per group.  When no group
+has more than ``DISTINCT_LIMIT`` distinct values (checked with one small
+aggregate), the quantiles are read straight off a window over those counts,
+which is bounded by the distinct values, not the rows; the bracket is only
+for groups with many distinct values.
+
 Both passes are ordinary grouped aggregates and joins against a per-group
 table whose size is the number of groups times the number of probabilities;
 that table is broadcast, so this is meant for few groups (leagues, columns).
@@ -27,10 +33,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+# Largest number of distinct values per group ranked directly from value counts.
+DISTINCT_LIMIT = 200_000
+
+
+def _from_counts(counts: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
+    """Quantiles from (keys..., x, _c) rows: a window over distinct values per group."""
+    upto = Window.partitionBy(*keys).orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*keys)
+    ranked = counts.withColumns({"_upto": F.sum("_c").over(upto), "_n": F.sum("_c").over(whole)})
+    per_p = ranked.select("*", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("P"))
+    per_p = per_p.withColumn("_h", F.col("P") * (F.col("_n") - 1)).withColumns({
+        "_k1": F.floor("_h"), "_k2": F.ceil("_h")})
+    start, end = F.col("_upto") - F.col("_c"), F.col("_upto")
+
+    def covers(k):
+        return (start <= F.col(k)) & (F.col(k) < end)
+
+    picked = per_p.groupBy(*keys, "P").agg(
+        F.max(F.when(covers("_k1"), F.col("x"))).alias("_v1"),
+        F.max(F.when(covers("_k2"), F.col("x"))).alias("_v2"),
+        F.first("_h").alias("_h"), F.first("_k1").alias("_k1"))
+    value = F.col("_v1") + (F.col("_h") - F.col("_k1")) * (F.col("_v2") - F.col("_v1"))
+    return picked.select(*keys, "P", value.alias("Value"))
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], by: list[str], probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY,
+                    distinct_limit: int = DISTINCT_LIMIT) -> DataFrame:
     """Rows (by..., Feature, P, Value): the exact quantile P of each column per group.
 
     NULL values are ignored; a group with no value in a column has no row.
@@ -39,6 +69,10 @@ def exact_quantiles(df: DataFrame, cols: list[str], by: list[str], probs: list[f
     long = df.select(*by, F.expr(f"stack({len(cols)}, {parts}) AS (Feature, x)")) \
         .filter(F.col("x").isNotNull())
     keys = by + ["Feature"]
+    counts = long.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("_c"))
+    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    if widest is None or widest <= distinct_limit:
+        return _from_counts(counts, keys, probs)
     delta = 2.0 / accuracy
     edges = []
     for p in probs:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators import games as G
 from courtline.operators import stats as S
-from courtline.session import work_dir
+from courtline.session import checkpoint_root, work_dir
 from courtline.sources import tables
 
 # SQL shared by the reference queries: the latest version of every game,
@@ -127,5 +127,17 @@ def regular_team_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.team_games(regular_games(spark, data_dir)).drop("Stage", "NumOT", "OppID", "Loc")
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in the shared folder when a plan reads it several times.
+
+    Exact quantiles read their input twice and the imputation a third time;
+    for a derived table such as the matchup features, writing it once is
+    cheaper than recomputing its joins, and the checkpoint survives executor
+    loss.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ordered(df: DataFrame, *cols: str) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols])

@@ -19,7 +19,7 @@ from courtline.operators import matchups as M
 from courtline.operators import metrics as X
 from courtline.operators import prepare as P
 from courtline.operators.matchups import DIFF_FEATURES
-from courtline.plans.inputs import valid_games
+from courtline.plans.inputs import reused, valid_games
 from courtline.plans.matchup_jobs import submission_features, with_requests
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     The medians are taken over all requested rows of the league before the
     unlabelled rows are dropped.
     """
-    feats = submission_features(spark, data_dir)
+    feats = reused(submission_features(spark, data_dir))
     imputed = P.impute(feats, DIFF_FEATURES, ["League"], "median")
     outcomes = M.game_outcomes(valid_games(spark, data_dir))
     labelled = M.attach_labels(imputed, outcomes).filter(F.col("Result").isNotNull())
@@ -170,7 +170,7 @@ IMPUTE_MEAN_SQL = with_requests(_MEAN_CTE.strip() + "\nSELECT * FROM mean_impute
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing matchup features filled with the league median of that feature."""
-    feats = submission_features(spark, data_dir)
+    feats = reused(submission_features(spark, data_dir))
     return P.impute(feats, DIFF_FEATURES, ["League"], "median").select("ID", "League", *DIFF_FEATURES)
 
 
