@@ -84,9 +84,14 @@ def merge_batch(spark: SparkSession, batch: DataFrame, store_path: str, staging_
     stored = _existing_store(spark, store_path)
     touched_df = batch_latest.select(*PARTITIONS)
     if stored is not None:
-        moved = stored.select("GameSeq", *PARTITIONS).join(
-            batch_latest.select("GameSeq"), "GameSeq", "left_semi").select(*PARTITIONS)
-        touched_df = touched_df.unionByName(moved)
+        # the GameSeq range of the batch prunes store files by their Parquet
+        # statistics before the exact semi-join looks for earlier versions
+        span = batch_latest.agg(F.min("GameSeq").alias("lo"), F.max("GameSeq").alias("hi")).first()
+        if span.lo is not None:
+            candidates = stored.filter(F.col("GameSeq").between(span.lo, span.hi))
+            moved = candidates.select("GameSeq", *PARTITIONS).join(
+                batch_latest.select("GameSeq"), "GameSeq", "left_semi").select(*PARTITIONS)
+            touched_df = touched_df.unionByName(moved)
     touched = [tuple(r) for r in touched_df.distinct().collect()]
     if not touched:
         return []
