@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.keys import LEAGUE_DIGITS, fallback_label as fallback_expr
+from courtline.operators import form
+from courtline.operators import games as G
 from courtline.operators import matchups as M
 from courtline.operators import stats as S
 from courtline.plans.inputs import regular_games, team_season_table, valid_games, with_games
@@ -301,6 +303,64 @@ FROM pairs p LEFT JOIN best b USING (League, Season, LowID, HighID)
 """)
 
 
+def matchup_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested matchup: the season series from Team1's side and both teams' form.
+
+    Meetings, Team1Wins, Team2Wins and Team1Margin (Team1's points minus
+    Team2's, summed over the meetings of that season, both stages; zeros when
+    they never met), and each team's final regular-season running form
+    (wins minus losses).
+    """
+    feats = submission_features(spark, data_dir).select("ID", "League", "Season", "Team1ID", "Team2ID")
+    h2h = M.head_to_head_records(valid_games(spark, data_dir))
+    keyed = feats.withColumns({"LowID": F.least("Team1ID", "Team2ID"),
+                               "HighID": F.greatest("Team1ID", "Team2ID")})
+    j = keyed.join(h2h, M.PAIR, "left")
+    low_first = F.col("Team1ID") < F.col("Team2ID")
+    series = j.select(
+        "ID", "League", "Season", "Team1ID", "Team2ID",
+        F.coalesce("Meetings", F.lit(0)).cast("bigint").alias("Meetings"),
+        F.coalesce(F.when(low_first, F.col("LowWins")).otherwise(F.col("HighWins")), F.lit(0))
+        .cast("bigint").alias("Team1Wins"),
+        F.coalesce(F.when(low_first, F.col("HighWins")).otherwise(F.col("LowWins")), F.lit(0))
+        .cast("bigint").alias("Team2Wins"),
+        F.coalesce(F.when(low_first, F.col("LowMargin")).otherwise(-F.col("LowMargin")), F.lit(0))
+        .cast("bigint").alias("Team1Margin"))
+    tg = G.team_games(regular_games(spark, data_dir), venue=False)
+    final = form.momentum_summary(form.momentum(tg, True)).select(
+        "League", "Season", "TeamID", "FinalMomentum")
+    a = final.select("League", "Season", F.col("TeamID").alias("Team1ID"),
+                     F.col("FinalMomentum").alias("Team1Form"))
+    b = final.select("League", "Season", F.col("TeamID").alias("Team2ID"),
+                     F.col("FinalMomentum").alias("Team2Form"))
+    return (series.join(a, ["League", "Season", "Team1ID"], "left")
+            .join(b, ["League", "Season", "Team2ID"], "left")
+            .select("ID", "League", "Season", "Team1ID", "Team2ID", "Meetings", "Team1Wins",
+                    "Team2Wins", "Team1Margin", "Team1Form", "Team2Form"))
+
+
+MATCHUP_FORM_SQL = with_requests("""
+h AS (SELECT League, Season, least(WTeamID, LTeamID) AS LowID, greatest(WTeamID, LTeamID) AS HighID,
+             count(*) AS Meetings, sum(CASE WHEN WTeamID < LTeamID THEN 1 ELSE 0 END) AS LowWins,
+             sum(CASE WHEN WTeamID < LTeamID THEN 0 ELSE 1 END) AS HighWins,
+             sum(CASE WHEN WTeamID < LTeamID THEN WScore - LScore ELSE LScore - WScore END) AS LowMargin
+      FROM games GROUP BY ALL),
+f AS (SELECT League, Season, TeamID, 2 * sum(WinFlag) - count(*) AS Form
+      FROM team_games WHERE Stage = 'regular' GROUP BY ALL)
+SELECT s.ID, s.League, s.Season, s.Team1ID, s.Team2ID, coalesce(h.Meetings, 0)::BIGINT AS Meetings,
+       coalesce(CASE WHEN s.Team1ID < s.Team2ID THEN h.LowWins ELSE h.HighWins END, 0)::BIGINT AS Team1Wins,
+       coalesce(CASE WHEN s.Team1ID < s.Team2ID THEN h.HighWins ELSE h.LowWins END, 0)::BIGINT AS Team2Wins,
+       coalesce(CASE WHEN s.Team1ID < s.Team2ID THEN h.LowMargin ELSE -h.LowMargin END, 0)::BIGINT
+         AS Team1Margin,
+       f1.Form::BIGINT AS Team1Form, f2.Form::BIGINT AS Team2Form
+FROM submission_features s
+LEFT JOIN h ON h.League = s.League AND h.Season = s.Season
+           AND h.LowID = least(s.Team1ID, s.Team2ID) AND h.HighID = greatest(s.Team1ID, s.Team2ID)
+LEFT JOIN f f1 ON f1.League = s.League AND f1.Season = s.Season AND f1.TeamID = s.Team1ID
+LEFT JOIN f f2 ON f2.League = s.League AND f2.Season = s.Season AND f2.TeamID = s.Team2ID
+""")
+
+
 def log_missing_pairs(lookup: DataFrame, logger, limit: int = 20) -> int:
     """Log how many pairs have no feature row, with a bounded sample of them."""
     misses = lookup.filter(F.col("MatchedID").isNull())

@@ -23,6 +23,7 @@ CASES = [
     (J.submission_counts, J.SUBMISSION_COUNTS_SQL),
     (J.all_pairs, J.ALL_PAIRS_SQL),
     (J.pair_feature_lookup, J.PAIR_FEATURE_LOOKUP_SQL),
+    (J.matchup_form, J.MATCHUP_FORM_SQL),
 ]
 
 
