@@ -80,7 +80,17 @@ def merge_batch(spark: SparkSession, batch: DataFrame, store_path: str, staging_
     repeats change nothing.  Only the touched League/Season partitions are
     rewritten.
     """
-    batch_latest = latest_versions(batch.select(*COLUMNS))
+    # the batch's latest versions feed three actions below; keep them for the
+    # duration of this merge only
+    batch_latest = latest_versions(batch.select(*COLUMNS)).persist()
+    try:
+        return _merge_latest(spark, batch_latest, store_path, staging_path)
+    finally:
+        batch_latest.unpersist()
+
+
+def _merge_latest(spark: SparkSession, batch_latest: DataFrame, store_path: str,
+                  staging_path: str) -> list[tuple]:
     stored = _existing_store(spark, store_path)
     touched_df = batch_latest.select(*PARTITIONS)
     if stored is not None:
