@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from courtline.llm.frames import stored
 
+# So many links are one task's work; fewer are not worth dealing out.
+LINKS_PER_TASK = 1_000_000
+
 
 def _to_smallest(links: DataFrame, every_side: bool) -> DataFrame:
     """Link the neighbours of each node to the smallest of them all.
@@ -46,6 +49,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state[0] <= LINKS_PER_TASK:
+            links = links.coalesce(1)
         if state == before or not state[0]:
             break
         before = state

@@ -6,11 +6,13 @@ packed signature.  Texts that share a band are candidates; the share of equal
 low bits, corrected for chance collisions, rules out most of them without
 touching the texts, and the full sets decide the rest.
 
-Inside a band's bucket no pairs are listed: each round compares the members
-with one leader, first the member that shares most buckets with others, then
-others by chance, and only members that are not yet in the leader's component.
-Rounds go on until one finds no new link.  Texts with equal sets are one node
-from the start, so thousands of exact copies cost as much as one.
+Inside a band's bucket no pairs are listed.  The first round compares its
+members with one leader, the member that shares most buckets with others.
+Further rounds cut the buckets finer, each time by other low bits, and compare
+only members that are not yet in the same component as the new leaders.  A
+link can be missed only if both texts are in a large group of others, barely
+similar enough to each other and to no third text.  Texts with equal sets are
+one node from the start, so thousands of exact copies cost as much as one.
 """
 
 from __future__ import annotations
@@ -30,8 +32,11 @@ from courtline.llm.words import SPACED, hash_words, mix, shingles
 BANDS, ROWS, BITS = 32, 4, 4
 MINIMA = BANDS * ROWS
 LANES = MINIMA * BITS // 64
-# A true similarity of 0.8 is estimated below this about once in ten million times.
+# A pair is estimated this much too low about once in ten million times.
 PLAUSIBLE = 0.2
+ROUNDS = 3
+# Ways in which a further round cuts every bucket.
+DRAWS = 4
 
 _random = np.random.default_rng(7)
 _FLIP = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)
@@ -82,6 +87,15 @@ def estimated_similarity(a: str, b: str) -> F.Column:
     return ((1 - differ / MINIMA) - 2.0**-BITS) / (1 - 2.0**-BITS)
 
 
+def _finer(bucket: str, low: str, number: str) -> F.Column:
+    """A part of a bucket: the members that also agree in eight more low bits, others for each bucket and draw."""
+    draw = F.xxhash64(bucket, number)
+    lanes = F.array(*[F.col(f"{low}.low{i}") for i in range(LANES)])
+    lane = F.element_at(lanes, F.pmod(draw, F.lit(LANES)).cast("int") + 1)
+    byte = F.pmod(F.shiftright(draw, 8), F.lit(8)).cast("int") + 1
+    return F.xxhash64(bucket, number, F.substring(F.lpad(F.hex(lane), 16, "0"), byte * 2 - 1, F.lit(2)))
+
+
 def sum_or(columns: list[F.Column]) -> F.Column:
     """Bitwise OR of all columns."""
     out = columns[0]
@@ -107,14 +121,14 @@ def _confirmed(pairs: DataFrame, length: int, percent: int) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
-def _with_leader(buckets: DataFrame, weight: F.Column) -> DataFrame:
-    """Pairs of every bucket's heaviest node with the members outside its component."""
-    leaders = buckets.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.max(F.struct(weight.alias("weight"), F.col("node"), F.col("component"))).alias("leader")).filter("low <> high")
-    return (buckets.join(leaders.select("bucket", "leader"), "bucket")
+def _with_leader(members: DataFrame, weight: F.Column) -> DataFrame:
+    """Pairs of every group's heaviest member with the members outside its component."""
+    leaders = members.groupBy("group").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.max(F.struct(weight.alias("weight"), "node", "component", "low")).alias("leader")).filter("least <> most")
+    return (members.join(leaders.select("group", "leader"), "group")
             .filter(F.col("component") != F.col("leader.component"))
-            .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
+            .select(F.col("node").alias("a"), F.col("leader.node").alias("b"), "low", F.col("leader.low").alias("leader_low")))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -147,28 +161,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     lows = members.select("node", F.struct(*lanes).alias("low"))
 
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"))
-    company = buckets.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("weight"))
-    grouped = stored(buckets.join(company, "node").withColumn("component", F.col("node")), "grouped")
-    weight, links, tested, turn = F.col("weight"), None, None, 0
-    while True:
-        pairs = _with_leader(grouped, weight)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        likely = (pairs.join(lows.select(F.col("node").alias("a"), F.col("low").alias("low_a")), "a")
-                  .join(lows.select(F.col("node").alias("b"), F.col("low").alias("low_b")), "b")
-                  .filter(estimated_similarity("low_a", "low_b") >= percent / 100 - PLAUSIBLE).select("a", "b"))
-        texts = members.select("node", "text")
+    company = buckets.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("company"))
+    grouped = stored(buckets.join(company.join(lows, "node"), "node"), "grouped")
+    texts = members.select("node", "text")
+    links = labels = None
+    for turn in range(ROUNDS):
+        if labels is None:
+            group, weight, current = F.xxhash64("bucket"), F.col("company"), grouped.withColumn("component", F.col("node"))
+        else:
+            group, weight = _finer("bucket", "low", "draw"), F.xxhash64("node", "bucket", "draw")
+            current = (grouped.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+                       .withColumn("draw", F.explode(F.sequence(F.lit(turn * DRAWS), F.lit(turn * DRAWS + DRAWS - 1)))))
+        likely = (_with_leader(current.withColumn("group", group), weight)
+                  .filter(estimated_similarity("low", "leader_low") >= percent / 100 - PLAUSIBLE).select("a", "b").distinct())
         found = stored(_confirmed(likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"),
                                   shingle, percent), "links")
-        if links is not None and found.isEmpty():
-            break
         links = found if links is None else links.unionByName(found)
-        labels = stored(connected_components(links), "labels")
-        grouped = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        turn += 1
-        weight = F.xxhash64("node", F.lit(turn))
+        labels = connected_components(links)
 
     labelled = signed.join(labels, "node", "left").select(
         "doc_id", "row_key", "n_shingles",
