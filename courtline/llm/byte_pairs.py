@@ -2,7 +2,7 @@
 
 A text is split by a pattern, and each piece is merged on its own.  A segment
 tree over the piece's bytes holds at every position the rank of the pair that
-starts there; its root names the leftmost pair of lowest rank, and a merge
+starts there; its root leads to the leftmost pair of lowest rank, and a merge
 changes three leaves.  A piece of n bytes so takes n log n steps, even when a
 whole text is one piece.
 """
@@ -10,9 +10,9 @@ whole text is one piece.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ from courtline.llm.frames import annotate
 # Contractions, words, numbers, signs and white space, each but the last with one leading space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = 1 << 62
+# Children of a node of the segment tree; a word mostly fits under one.
+FAN_OUT = 16
 
 
 def read_ranks(path: str) -> bytes:
@@ -44,36 +46,32 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if piece in ranks:
         return [ranks[piece]]
     n, rank = len(piece), ranks.get
-    size = 1 << (n - 1).bit_length()
     after, before = list(range(1, n + 2)), list(range(-1, n))
-    tree = [_NONE] * (2 * size)  # rank * size + position, so that equal ranks go to the left
-    for i in range(n - 1):
-        found = rank(piece[i:i + 2])
-        if found is not None:
-            tree[size + i] = found * size + i
-    for k in range(size - 1, 0, -1):
-        left, right = tree[2 * k], tree[2 * k + 1]
-        tree[k] = left if left < right else right
-    while (least := tree[1]) != _NONE:
-        i = least & (size - 1)
+    leaves = [rank(piece[i:i + 2], _NONE) for i in range(n - 1)] + [_NONE]
+    tree = [leaves]
+    while len(tree[-1]) > 1:
+        tree.append([min(tree[-1][i:i + FAN_OUT]) for i in range(0, len(tree[-1]), FAN_OUT)])
+    inner, root = tree[-2:0:-1], tree[-1]
+    while (least := root[0]) != _NONE:
+        i = 0
+        for level in inner:  # the first child with the lowest rank leads to the leftmost pair
+            i = level.index(least, i * FAN_OUT, (i + 1) * FAN_OUT)
+        i = leaves.index(least, i * FAN_OUT)
         gone, start = after[i], before[i]
         after[i] = end = after[gone]
         before[end] = i
-        found = rank(piece[i:after[end]]) if end < n else None
-        changes = [(gone, _NONE), (i, _NONE if found is None else found * size + i)]
+        leaves[gone] = _NONE
+        leaves[i] = rank(piece[i:after[end]], _NONE) if end < n else _NONE
         if start >= 0:
-            found = rank(piece[start:end])
-            changes.append((start, _NONE if found is None else found * size + start))
-        for leaf, value in changes:
-            k = size + leaf
-            while tree[k] != value:
-                tree[k] = value
-                if k == 1:
-                    break
-                other = tree[k ^ 1]
-                if other < value:
-                    value = other
-                k >>= 1
+            leaves[start] = rank(piece[start:end], _NONE)
+        if not inner:
+            root[0] = min(leaves)
+            continue
+        changed = {i, gone, max(start, 0)}
+        for lower, upper in zip(tree, tree[1:]):
+            changed = {k // FAN_OUT for k in changed}
+            for k in changed:
+                upper[k] = min(lower[k * FAN_OUT:(k + 1) * FAN_OUT])
     out, i = [], 0
     while i < n:
         out.append(ranks[piece[i:after[i]]])
@@ -82,17 +80,17 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class _Pieces(dict):
-    """Ids of the pieces seen lately; two generations keep the frequent ones."""
+    """Ids of the pieces seen lately, as bytes of int32; two generations keep the frequent ones."""
 
-    SIZE = 300_000
+    SIZE = 250_000
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.older = ranks, {}
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
         if ids is None:
-            ids = tuple(merge_piece(piece.encode("utf-8", "replace"), self.ranks))
+            ids = array("i", merge_piece(piece.encode("utf-8", "replace"), self.ranks)).tobytes()
         if len(piece) < 64:
             if len(self) >= self.SIZE:
                 self.older = dict(self)
@@ -116,9 +114,9 @@ def encode_texts(docs: DataFrame, ranks: bytes, keep: list[str], text: str = "te
 
     def compute(texts: pa.Array) -> pa.StructArray:
         pieces, split = _pieces(shared.value), regex.compile(pattern).findall
-        ids = [np.fromiter(chain.from_iterable(map(pieces.__getitem__, split(t))), np.int32) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)])
-        tokens = pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate([np.empty(0, np.int32), *ids]))
+        ids = [b"".join(map(pieces.__getitem__, split(t))) for t in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        tokens = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
         return pa.StructArray.from_arrays([tokens], ["tokens"])
 
     return annotate(docs, text, keep, compute, "tokens array<int>")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from courtline.session import checkpoint_root
 
 # Text handled at once inside a task; a longer single text is still taken whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
