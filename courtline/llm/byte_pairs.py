@@ -82,7 +82,7 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class _Pieces(dict):
     """Ids of the pieces seen lately, as bytes of int32; two generations keep the frequent ones."""
 
-    SIZE = 250_000
+    SIZE = 200_000
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.older = ranks, {}
@@ -99,11 +99,6 @@ class _Pieces(dict):
         return ids
 
 
-@lru_cache(maxsize=2)
-def _pieces(content: bytes) -> _Pieces:
-    return _Pieces(_ranks(content))
-
-
 def encode_texts(docs: DataFrame, ranks: bytes, keep: list[str], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Token ids of every whole text, without special tokens.
 
@@ -112,14 +107,18 @@ def encode_texts(docs: DataFrame, ranks: bytes, keep: list[str], text: str = "te
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def compute(texts: pa.Array) -> pa.StructArray:
-        pieces, split = _pieces(shared.value), regex.compile(pattern).findall
-        ids = [b"".join(map(pieces.__getitem__, split(t))) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        tokens = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
-        return pa.StructArray.from_arrays([tokens], ["tokens"])
+    def start():
+        pieces, split = _Pieces(_ranks(shared.value)), regex.compile(pattern).findall
+
+        def compute(texts: pa.Array) -> pa.StructArray:
+            ids = [b"".join(map(pieces.__getitem__, split(t))) for t in texts.to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            tokens = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
+            return pa.StructArray.from_arrays([tokens], ["tokens"])
+
+        return compute
 
-    return annotate(docs, text, keep, compute, "tokens array<int>")
+    return annotate(docs, text, keep, start, "tokens array<int>")
 
 
 def decode_tokens(encoded: DataFrame, ranks: bytes, tokens: str = "tokens") -> DataFrame:

@@ -13,7 +13,7 @@ its memory does not depend on the benchmark's size.  Documents never move.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -109,8 +109,9 @@ def _hits(words: np.ndarray, first: np.ndarray, index: _Index) -> Iterator[tuple
 
 def _scan(block):
     """Per text: its number of words, and the words and items of shared windows."""
+    index = block.value
+
     def compute(texts: pa.Array) -> pa.StructArray:
-        index = block.value
         words, first = hash_words(texts, ALPHANUMERIC)
         edges = np.zeros(len(words) + 1, np.int64)
         items: dict[int, set[str]] = {}
@@ -161,10 +162,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str], text:
         part = pieces.filter(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block).toArrow()
         shared = docs.sparkSession.sparkContext.broadcast(_Index(part))
         if out is None:
-            out = annotate(docs, text, keep if text in keep or blocks == 1 else [*keep, text], _scan(shared), FOUND)
+            out = annotate(docs, text, keep if text in keep or blocks == 1 else [*keep, text],
+                           partial(_scan, shared), FOUND)
         else:
             again = annotate(out.select("doc", "found", F.col(f"doc.`{text}`").alias("text")), "text", ["doc", "found"],
-                             _scan(shared), FOUND)
+                             partial(_scan, shared), FOUND)
             out = again.select("doc.doc", _united("doc.found", "found").alias("found"))
     return out.select(F.struct(*[F.col(f"doc.`{c}`") for c in keep]).alias("doc"), "found") if blocks > 1 else out
 

@@ -41,19 +41,21 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordB
 
 
 def annotate(docs: DataFrame, text: str, keep: list[str],
-             compute: Callable[[pa.Array], pa.StructArray], schema: str) -> DataFrame:
-    """Add to every row what ``compute`` finds in its text.
+             start: Callable[[], Callable[[pa.Array], pa.StructArray]], schema: str) -> DataFrame:
+    """Add to every row what a function finds in its text.
 
     Returns the columns ``doc`` (a struct of the ``keep`` columns, so that no
-    name can clash) and ``found`` (a struct of type ``schema``).  ``compute``
-    gets the non-null texts of a slice of rows and returns one struct each.
-    Rows never move between tasks.
+    name can clash) and ``found`` (a struct of type ``schema``).  ``start`` is
+    called once in every task, so what it builds is freed with the task; the
+    function it returns gets the non-null texts of a slice of rows and returns
+    one struct each.  Rows never move between tasks.
     """
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"),
                          F.col(f"`{text}`").cast("string").alias("text"))
     out = T.StructType([packed.schema["doc"], T.StructField("found", T._parse_datatype_string(schema))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = start()
         for batch in batches:
             for part, texts in text_slices(batch, "text"):
                 yield pa.RecordBatch.from_arrays([part.column("doc"), compute(texts)], ["doc", "found"])

@@ -82,9 +82,10 @@ def _compressor(dictionary: bytes) -> zstd.ZstdCompressor:
 
 
 def _classify(languages: list[Language], min_probability: float):
+    coders = [_compressor(x.dictionary) for x in languages]
+    prior = np.log2([x.share for x in languages])
+
     def compute(texts: pa.Array) -> pa.StructArray:
-        coders = [_compressor(x.dictionary) for x in languages]
-        prior = np.log2([x.share for x in languages])
         names, scores = [], []
         for text in texts.to_pylist():
             letters = _letters(text)
@@ -114,4 +115,5 @@ def identify_language(docs: DataFrame, languages: list[Language], keep: list[str
     no language was learned, is ``und`` with score 0 and is not accepted.  Equal
     sizes go to the language with more labelled texts.
     """
-    return annotate(docs, text, keep, _classify(languages, min_probability), "lang string, score double, accepted boolean")
+    return annotate(docs, text, keep, lambda: _classify(languages, min_probability),
+                    "lang string, score double, accepted boolean")

@@ -196,22 +196,26 @@ def score_texts(docs: DataFrame, model: LanguageModel, keep: list[str], text: st
     """
     shared = model.shared
 
-    def compute(texts: pa.Array) -> pa.StructArray:
+    def start():
         table, code, own, automaton = shared.value
-        stream, first = _tokens(texts)
-        codes = _codes(table, code, stream)
-        common = codes < len(table)
-        alone = np.append(own, 0.0)[codes]
-        base = np.add.reduceat(alone, first[:-1])
-        known = np.add.reduceat(common.astype(np.int64), first[:-1])
-        scores = [automaton.score(codes[a:b].tolist(), alone[a:b].tolist()) for a, b in zip(first[:-1], first[1:])]
-        ends = np.concatenate([[0], np.cumsum(~common)])[first].astype(np.int32)
-        rare = pa.ListArray.from_arrays(ends, stream[~common].view(np.int64))
-        return pa.StructArray.from_arrays(
-            [pa.array(np.diff(first)), pa.array(known), pa.array(base), pa.array(scores, pa.float64()), rare],
-            ["n_tokens", "n_known", "base", "score", "rare"])
-
-    scored = stored(annotate(docs, text, keep, compute, "n_tokens long, n_known long, base double, score double, rare array<long>")
+
+        def compute(texts: pa.Array) -> pa.StructArray:
+            stream, first = _tokens(texts)
+            codes = _codes(table, code, stream)
+            common = codes < len(table)
+            alone = np.append(own, 0.0)[codes]
+            base = np.add.reduceat(alone, first[:-1])
+            known = np.add.reduceat(common.astype(np.int64), first[:-1])
+            scores = [automaton.score(codes[a:b].tolist(), alone[a:b].tolist()) for a, b in zip(first[:-1], first[1:])]
+            ends = np.concatenate([[0], np.cumsum(~common)])[first].astype(np.int32)
+            rare = pa.ListArray.from_arrays(ends, stream[~common].view(np.int64))
+            return pa.StructArray.from_arrays(
+                [pa.array(np.diff(first)), pa.array(known), pa.array(base), pa.array(scores, pa.float64()), rare],
+                ["n_tokens", "n_known", "base", "score", "rare"])
+
+        return compute
+
+    scored = stored(annotate(docs, text, keep, start, "n_tokens long, n_known long, base double, score double, rare array<long>")
                     .withColumn("row", F.monotonically_increasing_id()), "scored")
     own = F.log10((F.coalesce("n", F.lit(0)) + EXTRA) / F.lit(model.total))
     rare = (scored.select("row", F.explode("found.rare").alias("key")).join(model.counts, "key", "left")

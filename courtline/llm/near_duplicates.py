@@ -147,7 +147,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "row_key", F.xxhash64("doc_id", "text"))
     lanes = [f"low{i}" for i in range(LANES)]
     schema = "n_shingles long, node long, bands array<long>, " + ", ".join(f"{c} long" for c in lanes)
-    signed = stored(annotate(keyed, "text", ["doc_id", "row_key"], _signatures(shingle), schema)
+    signed = stored(annotate(keyed, "text", ["doc_id", "row_key"], lambda: _signatures(shingle), schema)
                     .select("doc.*", "found.*"), "signatures")
     sets = signed.filter("n_shingles > 0")
 
