@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.llm.byte_pairs import decode_tokens, encode_texts, read_ranks, token_digests
+from courtline.llm.byte_pairs import encode_texts, read_ranks, token_digests
 from courtline.llm.decontamination import contamination
 from courtline.llm.frames import stored
 from courtline.llm.language import identify_language, learn_languages
@@ -38,8 +38,8 @@ def keep_clear_of_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str)
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with digests that prove the round trip."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = encode_texts(docs, ranks, ["doc_id"]).select("doc.doc_id", "found.tokens")
-    return decode_tokens(encoded, ranks).select("doc_id", "tokens", *token_digests())
+    encoded = encode_texts(docs, ranks, ["doc_id"], decode=True)
+    return encoded.select("doc.doc_id", "found.tokens", *token_digests("found.tokens", "found.decoded"))
 
 
 STAGES = [

@@ -99,26 +99,39 @@ class _Pieces(dict):
         return ids
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, keep: list[str], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def _decoder(ranks: dict[bytes, int]):
+    """Bytes of a sequence of token ids."""
+    words = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, i in ranks.items():
+        words[i] = token
+    return lambda ids: b"".join(map(words.__getitem__, ids))
+
+
+def encode_texts(docs: DataFrame, ranks: bytes, keep: list[str], text: str = "text", pattern: str = SPLIT_PATTERN,
+                 decode: bool = False) -> DataFrame:
     """Token ids of every whole text, without special tokens.
 
-    Returns ``doc`` (a struct of the ``keep`` columns) and ``found.tokens``.  A
+    Returns ``doc`` (a struct of the ``keep`` columns) and ``found.tokens``;
+    with ``decode`` also ``found.decoded``, the bytes that the ids stand for.  A
     null or empty text has no tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def start():
-        pieces, split = _Pieces(_ranks(shared.value)), regex.compile(pattern).findall
+        by_token = _ranks(shared.value)
+        pieces, split, decoded = _Pieces(by_token), regex.compile(pattern).findall, _decoder(by_token)
 
         def compute(texts: pa.Array) -> pa.StructArray:
             ids = [b"".join(map(pieces.__getitem__, split(t))) for t in texts.to_pylist()]
             ends = np.cumsum([0, *map(len, ids)]) // 4
-            tokens = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
-            return pa.StructArray.from_arrays([tokens], ["tokens"])
+            found = {"tokens": pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))}
+            if decode:
+                found["decoded"] = pa.array([decoded(memoryview(x).cast("i")) for x in ids], pa.binary())
+            return pa.StructArray.from_arrays(list(found.values()), list(found))
 
         return compute
 
-    return annotate(docs, text, keep, start, "tokens array<int>")
+    return annotate(docs, text, keep, start, "tokens array<int>" + ", decoded binary" * decode)
 
 
 def decode_tokens(encoded: DataFrame, ranks: bytes, tokens: str = "tokens") -> DataFrame:
@@ -126,13 +139,10 @@ def decode_tokens(encoded: DataFrame, ranks: bytes, tokens: str = "tokens") -> D
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_id = {i: token for token, i in _ranks(shared.value).items()}
-        words = [by_id.get(i, b"") for i in range(max(by_id, default=-1) + 1)]
+        decoded = _decoder(_ranks(shared.value))
         for batch in batches:
-            decoded = []
-            for ids in batch.column(tokens):
-                decoded.append(b"".join(map(words.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else None)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
+            texts = [decoded(ids.values.to_pylist()) if ids.is_valid else None for ids in batch.column(tokens)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
 

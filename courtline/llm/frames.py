@@ -59,5 +59,6 @@ def annotate(docs: DataFrame, text: str, keep: list[str],
         for batch in batches:
             for part, texts in text_slices(batch, "text"):
                 yield pa.RecordBatch.from_arrays([part.column("doc"), compute(texts)], ["doc", "found"])
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return packed.mapInArrow(run, out)

@@ -59,9 +59,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document to token ids, decode these again, and return digests of both."""
     ranks = byte_pairs.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = byte_pairs.encode_texts(_table(spark, data_dir, "documents"), ranks, ["doc_id"]).select("doc.doc_id", "found.tokens")
-    return byte_pairs.decode_tokens(encoded, ranks).select(
-        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), *byte_pairs.token_digests())
+    encoded = byte_pairs.encode_texts(_table(spark, data_dir, "documents"), ranks, ["doc_id"], decode=True)
+    return encoded.select("doc.doc_id", F.size("found.tokens").cast("long").alias("n_tokens"),
+                          *byte_pairs.token_digests("found.tokens", "found.decoded"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,4 +25,6 @@ def test_same_ids_as_the_library_and_exact_round_trip(spark):
         assert r.tokens == library.encode_ordinary(text)
         assert bytes(r.decoded) == text.encode()
         assert r.ids_sha256 == hashlib.sha256(" ".join(map(str, r.tokens)).encode()).hexdigest()
+    at_once = encode_texts(docs, ranks, ["doc_id"], decode=True).select("doc.doc_id", "found.*").collect()
+    assert sorted((r.doc_id, r.tokens, bytes(r.decoded)) for r in at_once) == sorted((r.doc_id, r.tokens, bytes(r.decoded)) for r in rows)
     assert decode_tokens(encoded.limit(0), ranks).count() == 0
