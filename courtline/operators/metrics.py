@@ -33,8 +33,8 @@ def accuracy(df: DataFrame, by: list[str], threshold: float = 0.5) -> DataFrame:
 
 
 def log_loss(df: DataFrame, by: list[str], eps: float = EPS) -> DataFrame:
-    """Mean -ln(probability of the true class), clipped to [eps, 1 - eps]."""
-    p = F.greatest(F.lit(eps), F.least(F.lit(1 - eps), F.col("Pred")))
+    """Mean -ln(probability of the true class), clipped to [eps, 1 - eps]; rows without one count for nothing."""
+    p = F.when(F.col("Pred").isNotNull(), F.greatest(F.lit(eps), F.least(F.lit(1 - eps), F.col("Pred"))))
     loss = F.when(F.col("Result") == 1, -F.log(p)).otherwise(-F.log(1 - p))
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("Rows"), F.avg(loss).alias("LogLoss"))
 
@@ -65,7 +65,10 @@ def roc_auc(df: DataFrame, by: list[str]) -> DataFrame:
 
 
 def roc_curve(df: DataFrame, by: list[str]) -> DataFrame:
-    """Every ROC point, one per distinct threshold in descending order, from (0, 0)."""
+    """Every ROC point, one per distinct threshold in descending order, from (0, 0).
+
+    A group with one class only has no rate for the other: NULL.
+    """
     counts = _score_counts(df.filter(F.col("Pred").isNotNull()), by)
     running = blocked_running(counts, by, [F.col("Pred").desc()],
                               {"_b_score": F.floor(-F.col("Pred") * SCORE_BLOCKS)},
@@ -73,7 +76,7 @@ def roc_curve(df: DataFrame, by: list[str]) -> DataFrame:
     totals = counts.groupBy(*by).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     points = running.join(totals, by, "inner").select(
         *by, "Step", F.col("Pred").alias("Threshold"),
-        (F.col("_fp") / F.col("_N")).alias("Fpr"), (F.col("_tp") / F.col("_P")).alias("Tpr"))
+        F.try_divide("_fp", "_N").alias("Fpr"), F.try_divide("_tp", "_P").alias("Tpr"))
     origin = totals.select(*by, F.lit(0).cast("bigint").alias("Step"),
                            F.lit(None).cast("double").alias("Threshold"),
                            F.lit(0.0).alias("Fpr"), F.lit(0.0).alias("Tpr"))

@@ -26,6 +26,10 @@ from courtline.operators.quantiles import exact_quantiles
 
 # Deepest tree MLlib accepts; stands for "unlimited" depth.
 MAX_TREE_DEPTH = 30
+# Trees grow to full depth; leaves of fewer rows make their probabilities overconfident.
+MIN_LEAF_ROWS = 20
+# Statistics of so many tree nodes are gathered in one pass over the rows.
+FIT_MEMORY_MB = 1024
 
 
 class TrainingInputError(ValueError):
@@ -52,8 +56,9 @@ def classifier(kind: str, n_rows: int | None = None, **params):
     """An MLlib classifier for ``kind``: random_forest, gradient_boosting or logistic."""
     if kind == "random_forest":
         return RandomForestClassifier(
-            numTrees=params.get("num_trees", 100), maxDepth=params.get("max_depth", 12),
-            minInstancesPerNode=params.get("min_instances", 1), seed=params.get("seed", 42),
+            numTrees=params.get("num_trees", 100), maxDepth=params.get("max_depth", MAX_TREE_DEPTH),
+            minInstancesPerNode=params.get("min_instances", MIN_LEAF_ROWS), seed=params.get("seed", 42),
+            cacheNodeIds=True, maxMemoryInMB=FIT_MEMORY_MB,
             labelCol="Result", featuresCol="features")
     if kind == "gradient_boosting":
         return GBTClassifier(

@@ -7,14 +7,12 @@ Spark plans each job as one DAG and reuses exchanges it can share.
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import games as G
 from courtline.operators import stats as S
-from courtline.session import checkpoint_root, work_dir
+from courtline.session import checkpoint_root
 from courtline.sources import tables
 
 # SQL shared by the reference queries: the latest version of every game,
@@ -69,40 +67,9 @@ def raw_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.game_results(spark, data_dir)
 
 
-# Latest-version tables already written in this application, by source signature.
-_LATEST: dict[tuple, str] = {}
-_LATEST_LOCK = threading.Lock()
-
-
-def _signature(spark: SparkSession, path: str) -> tuple:
-    """(path, [(file, size, modification time)]) of a table, through Hadoop's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.listStatus(hpath) if fs.getFileStatus(hpath).isDirectory() else [fs.getFileStatus(hpath)]
-    files = sorted((str(st.getPath()), st.getLen(), st.getModificationTime()) for st in statuses)
-    return str(hpath), tuple(files)
-
-
 def latest_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of every game (valid or not), written once per application.
-
-    Choosing the latest version is the one shuffle every game-level job
-    starts with.  The first job of an application writes the result as a
-    Parquet table under the shared checkpoint folder; later jobs over the same
-    unchanged source read that table, with column pruning and filter pushdown,
-    instead of shuffling the raw feed again.  A changed source (files, sizes
-    or modification times) is written anew.
-    """
-    source = tables.table_path(data_dir, "game_results")
-    key = (spark.sparkContext.applicationId, _signature(spark, source))
-    with _LATEST_LOCK:
-        path = _LATEST.get(key)
-        if path is None:
-            path = work_dir(spark, "latest-games")
-            G.latest_versions(tables.game_results(spark, data_dir)).write.mode("overwrite").parquet(path)
-            _LATEST[key] = path
-    return spark.read.schema(tables.GAME_RESULTS_SCHEMA).parquet(path)
+    """The latest version of every game, valid or not, from the feed as it is now."""
+    return G.latest_versions(tables.game_results(spark, data_dir))
 
 
 def valid_games(spark: SparkSession, data_dir: str, stages: tuple[str, ...] | None = None) -> DataFrame:

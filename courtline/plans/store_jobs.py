@@ -53,10 +53,10 @@ def results_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str | Non
 
 
 def incremental_results_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None,
-                              years: int = 5) -> DataFrame:
+                              days: float = 1825) -> DataFrame:
     """Upsert the feed into the clean games table batch by batch in LoadedAt order."""
     store_dir = store_dir or work_dir(spark, "merge")
-    return R.incremental_merge(spark, tables.game_results(spark, data_dir), store_dir, years)
+    return R.incremental_merge(spark, tables.game_results(spark, data_dir), store_dir, days)
 
 
 # --- team-season statistics refreshed by partition ---------------------------------------
@@ -83,7 +83,7 @@ STATS_COLUMNS = ["League", "Season", "TeamID", "Wins", "Losses", "GamesPlayed",
 
 
 def read_stats(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STATS_SCHEMA).parquet(path).select(*STATS_COLUMNS)
+    return spark.read.schema(STATS_SCHEMA).parquet(path).select(*STATS_COLUMNS).filter("TeamID IS NOT NULL")
 
 
 def refresh_stats(spark: SparkSession, raw: DataFrame, new_rows: DataFrame, path: str) -> list[tuple]:
@@ -101,7 +101,7 @@ def refresh_stats(spark: SparkSession, raw: DataFrame, new_rows: DataFrame, path
         return []
     keys = spark.createDataFrame(touched, "League string, Season int")
     scope = raw.join(F.broadcast(keys), STATS_PARTITIONS, "left_semi")
-    _write_stats(_stats(scope), path, dynamic=True)
+    _write_stats(R.with_emptied(_stats(scope), keys), path, dynamic=True)
     return touched
 
 

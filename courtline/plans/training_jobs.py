@@ -27,6 +27,7 @@ from courtline.operators.matchups import DIFF_FEATURES
 from courtline.operators.models import (
     MAX_TREE_DEPTH,
     LeagueModel,
+    FIT_MEMORY_MB,
     TrainingInputError,
     check_training_input,
     fit_league_model,
@@ -280,14 +281,15 @@ def grid_search(spark: SparkSession, data_dir: str, model_dir: str | None = None
         data = ts.filter(F.col("League") == lg)
         check_training_input(data)
         feats = usable_features(data, DIFF_FEATURES)
-        rf = RandomForestClassifier(labelCol="Result", featuresCol="scaled", seed=42)
+        rf = RandomForestClassifier(labelCol="Result", featuresCol="scaled", seed=42, cacheNodeIds=True,
+                                    maxMemoryInMB=FIT_MEMORY_MB)
         pipe = Pipeline(stages=[
             VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep"),
             StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True),
             rf])
         maps = [{rf.numTrees: t, rf.maxDepth: d if d is not None else MAX_TREE_DEPTH,
                  rf.minInstancesPerNode: _min_instances(s)} for t, d, s in settings]
-        evaluator = MulticlassClassificationEvaluator(labelCol="Result", metricName="logLoss")
+        evaluator = MulticlassClassificationEvaluator(labelCol="Result", metricName="logLoss", eps=X.EPS)
         cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, evaluator=evaluator,
                             foldCol="Fold", numFolds=5, parallelism=parallelism, seed=42)
         fitted = cv.fit(data)

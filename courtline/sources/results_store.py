@@ -20,6 +20,7 @@ import datetime as dt
 import json
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,19 +117,39 @@ def _merge_latest(spark: SparkSession, batch_latest: DataFrame, store_path: str,
     return touched
 
 
+def with_emptied(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """``rows`` plus an otherwise NULL row for each touched partition that has none.
+
+    Overwriting partitions replaces only those that receive rows, so this row
+    takes the place of what a partition held before.  Readers leave it out.
+    """
+    empty = touched.join(rows.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
+    return rows.unionByName(empty, allowMissingColumns=True)
+
+
+def _is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def _existing_store(spark: SparkSession, store_path: str) -> DataFrame | None:
+    """The stored games, or None if nothing was stored yet; any other failure to read is an error."""
     try:
         return spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*COLUMNS, "Reason")
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if _is_missing(error):
+            return None
+        raise
 
 
 def _read_marker(spark: SparkSession, path: str) -> dict | None:
+    """The content of a marker, or None if it was never written."""
     try:
         rows = spark.read.text(path).collect()
-        return json.loads(rows[0][0]) if rows else None
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if _is_missing(error):
+            return None
+        raise
+    return json.loads(rows[0][0]) if rows else None
 
 
 def _write_marker(spark: SparkSession, path: str, payload: dict) -> None:
@@ -136,41 +157,31 @@ def _write_marker(spark: SparkSession, path: str, payload: dict) -> None:
         .write.mode("overwrite").text(path)
 
 
-def batch_starts(raw: DataFrame, years: int = 1) -> list[int]:
-    """First LoadedAt year of consecutive batches of ``years`` calendar years each."""
-    row = raw.agg(F.min(F.year("LoadedAt")).alias("lo"), F.max(F.year("LoadedAt")).alias("hi")).first()
-    if row.lo is None:
-        return []
-    return list(range(row.lo - row.lo % years, row.hi + 1, years))
-
-
-def incremental_merge(spark: SparkSession, raw: DataFrame, store_dir: str, years: int = 1,
+def incremental_merge(spark: SparkSession, raw: DataFrame, store_dir: str, days: float = 365,
                       stop_after: int | None = None) -> DataFrame:
     """Consume ``raw`` in LoadedAt order, batch by batch, upserting the store.
 
-    A batch is the rows whose LoadedAt falls in ``years`` calendar years (in
-    the session time zone).  Progress (the first year not yet merged and the
-    last LoadedAt merged) is recorded under ``store_dir/_progress`` after each
-    batch; a new run resumes there.  ``stop_after`` stops after that many
-    batches.
+    A batch is the rows loaded within ``days`` days from the first one not yet
+    merged.  The last LoadedAt merged is recorded under ``store_dir/_progress``
+    after each batch, and a new run takes every row loaded later, so the runs'
+    batches may differ in length.  ``stop_after`` stops after that many batches.
     """
     store_path, progress = f"{store_dir}/games", f"{store_dir}/_progress"
     done = _read_marker(spark, progress)
-    next_year = done["next_year"] if done else None
-    merged = 0
-    loaded_year = F.year("LoadedAt")
-    for start in batch_starts(raw, years):
-        if next_year is not None and start < next_year:
-            continue
-        batch = raw.filter((loaded_year >= start) & (loaded_year < start + years))
+    last, merged = done["last_loaded_at"] if done else None, 0
+    loaded = F.col("LoadedAt")
+    while stop_after is None or merged < stop_after:
+        rest = raw if last is None else raw.filter(loaded > F.timestamp_micros(F.lit(last)))
+        first = rest.agg(F.unix_micros(F.min("LoadedAt"))).first()[0]
+        if first is None:
+            break
+        end = first + int(days * 86_400_000_000)
+        batch = rest.filter(loaded <= F.timestamp_micros(F.lit(end)))
         merge_batch(spark, batch, store_path, f"{store_dir}/_staging")
-        last = batch.agg(F.max("LoadedAt").alias("m")).first().m
-        _write_marker(spark, progress, {"next_year": start + years,
-                                        "last_loaded_at": last.isoformat() if last else None})
+        last = batch.agg(F.unix_micros(F.max("LoadedAt"))).first()[0]
+        _write_marker(spark, progress, {"last_loaded_at": last})
         merged += 1
-        log.info("merged results loaded in %d-%d", start, start + years - 1)
-        if stop_after is not None and merged >= stop_after:
-            break
+        log.info("merged batch %d of results", merged)
     return read_store(spark, store_path)
 
 

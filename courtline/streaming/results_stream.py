@@ -66,7 +66,7 @@ def run_results_stream(spark: SparkSession, source_dir: str, state_dir: str,
             return
         keys = spark.createDataFrame(touched, "League string, Season int")
         games = R.read_store(spark, store).join(F.broadcast(keys), PARTITIONS, "left_semi")
-        _write_partitions(derive(games), derived)
+        _write_partitions(R.with_emptied(derive(games), keys), derived)
         log.info("micro-batch %d refreshed %d league-seasons", epoch_id, len(touched))
 
     stream = (spark.readStream.schema(GAME_RESULTS_SCHEMA)
@@ -87,7 +87,7 @@ def streaming_standings(spark: SparkSession, source_dir: str, state_dir: str) ->
     run_results_stream(spark, source_dir, state_dir, standings)
     return spark.read.schema(STANDINGS_SCHEMA).parquet(f"{state_dir}/derived").select(
         "League", "Season", "TeamID", "Wins", "Losses", "GamesPlayed", "WinPct",
-        "AvgPointsScored", "AvgPointsAllowed", "PointDiff")
+        "AvgPointsScored", "AvgPointsAllowed", "PointDiff").filter("TeamID IS NOT NULL")
 
 
 DAILY_SCHEMA = "GameDate date, Games bigint, Points bigint, AvgMargin double, League string, Season int"
@@ -98,7 +98,7 @@ def streaming_daily_results(spark: SparkSession, source_dir: str, seasons: DataF
     """Per league and game date, games and points as result files stream in."""
     run_results_stream(spark, source_dir, state_dir, lambda g: daily_results(g, seasons))
     return spark.read.schema(DAILY_SCHEMA).parquet(f"{state_dir}/derived").select(
-        "League", "GameDate", "Games", "Points", "AvgMargin")
+        "League", "GameDate", "Games", "Points", "AvgMargin").filter("GameDate IS NOT NULL")
 
 
 

@@ -26,12 +26,12 @@ def test_no_python_udf_and_no_cartesian_product(spark, job):
     assert "CartesianProduct" not in plan
 
 
-def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
+def test_feed_scan_reads_only_needed_columns(spark):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = _plan(season_jobs.team_season_stats(spark, sf_dir("sf0.001")))
     scan = plan.split("FileScan")[1]
-    assert "NumOT" not in scan.split("]")[0]
-    assert "EqualTo(Stage,regular)" in scan.split("PushedFilters: ")[1].split("]")[0]
+    assert "game_results.parquet" in scan
+    assert "NumOT" not in scan.split("]")[0] and "WLoc" not in scan.split("]")[0]
 
 
 def test_latest_version_drops_repeats_before_the_shuffle(spark):

@@ -5,6 +5,7 @@ import os
 
 import pytest
 from helpers import assert_same, sf_dir
+from pyspark.sql import functions as F
 
 from courtline.plans import store_jobs as J
 from courtline.plans.season_jobs import TEAM_SEASON_STATS_SQL
@@ -64,7 +65,7 @@ def test_snapshot_reuse_and_rebuild(spark, scratch):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_incremental_merge_equals_full_build(spark, scratch, folder):
     d = sf_dir(folder)
-    out = J.incremental_results_merge(spark, d, f"{scratch}/m10", years=10)
+    out = J.incremental_results_merge(spark, d, f"{scratch}/m10", days=3650)
     assert_same(out, d, J.CLEAN_GAMES_SQL)
 
 
@@ -72,8 +73,8 @@ def test_incremental_merge_resumes_after_stop(spark, scratch):
     d = sf_dir("sf0.001")
     raw = tables.game_results(spark, d)
     store = f"{scratch}/resume"
-    R.incremental_merge(spark, raw, store, years=8, stop_after=2)
-    out = R.incremental_merge(spark, raw, store, years=8)
+    R.incremental_merge(spark, raw, store, days=2900, stop_after=2)
+    out = R.incremental_merge(spark, raw, store, days=1000.5)
     assert_same(out, d, J.CLEAN_GAMES_SQL)
     # replaying the whole feed over a finished store changes nothing
     R.merge_batch(spark, raw, f"{store}/games", f"{store}/_staging")
@@ -87,6 +88,23 @@ def test_team_season_refresh_equals_full_statistics(spark, scratch, folder):
     assert_same(out, d, TEAM_SEASON_STATS_SQL)
 
 
+def test_merge_takes_rows_loaded_after_the_last_run(spark, scratch):
+    d = sf_dir("sf0.001")
+    raw = tables.game_results(spark, d)
+    for days in (3650, 4000):  # the first run ends in the middle of a year
+        store = f"{scratch}/late-{days}"
+        R.incremental_merge(spark, raw.filter("LoadedAt < '2010-02-15'"), store, days)
+        assert_same(R.incremental_merge(spark, raw, store, days), d, J.CLEAN_GAMES_SQL)
+
+
+def test_refresh_empties_a_season_without_valid_games(spark, scratch):
+    raw = tables.game_results(spark, sf_dir("sf0.001")).filter("League = 'M' AND Season IN (2000, 2001)").cache()
+    J._write_stats(J._stats(raw), f"{scratch}/stats", dynamic=False)
+    later = raw.filter("Season = 2000").withColumns({"LScore": F.lit(None).cast("int"), "LoadedAt": F.lit("2100-01-01").cast("timestamp")})
+    J.refresh_stats(spark, raw.unionByName(later), later, f"{scratch}/stats")
+    assert [r.Season for r in J.read_stats(spark, f"{scratch}/stats").select("Season").distinct().collect()] == [2001]
+
+
 def test_refresh_leaves_untouched_partitions(spark, scratch):
     d = sf_dir("sf0.001")
     store = f"{scratch}/stats"
