@@ -51,12 +51,12 @@ def place_rows(rows: DataFrame, keys: list[str], shards: list[str], slots: int =
     return packed.join(F.broadcast(_lookup(rows.sparkSession, shards, slots)), "slot").select("row.*", "shard")
 
 
-def write_shards(rows: DataFrame, path: str, keys: list[str], shards: list[str], files_per_shard: int = 4) -> None:
+def write_shards(rows: DataFrame, path: str, keys: list[str], shards: list[str], pieces: int = 64) -> None:
     """Write ``rows`` as Parquet, one folder ``shard=NAME`` per shard.
 
-    A shard is written by several tasks, rows dealt out by the hash of all
-    their columns, so that a key with many rows does not wait for one task.
+    A shard is dealt out in ``pieces`` by the hash of all columns, so that
+    neither a large shard nor a key with many rows waits for one task.
     """
     placed = place_rows(rows, keys, shards)
-    piece = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]), F.lit(files_per_shard))
-    placed.repartition(len(shards) * files_per_shard, "shard", piece).write.partitionBy("shard").parquet(path)
+    piece = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]), F.lit(pieces))
+    placed.repartition("shard", piece).write.partitionBy("shard").parquet(path)
