@@ -1,66 +1,33 @@
 """Exact, interpolated quantiles without holding a group in one task.
 
 Spark's exact ``percentile`` merges a value -> count map per group in a single
-task, so its memory grows with the distinct values of the group.  Here the
-quantile of probability p (linear interpolation at position h = p (n - 1) of
-the sorted values, as numpy and DuckDB's ``quantile_cont``) is found in two
-passes:
-
-1. ``percentile_approx`` with accuracy A brackets the answer: values at
-   probabilities p - 2/A and p + 2/A have ranks within n/A (plus one for
-   rounding) of their targets, so for n > 2A the order statistics at floor(h)
-   and ceil(h) lie between them.  Groups of at most 2A values skip the
-   bracket.  The sketch is O(A) per group.
-2. Rows inside the bracket are reduced to (value, count) and numbered by a
-   window over those distinct values only (about 4n/A of them); the rows below
-   the bracket are counted.  The two order statistics are then read off and
-   interpolated.
-
-Before that, values are reduced to (value, count) per group.  When no group
-has more than ``DISTINCT_LIMIT`` distinct values (checked with one small
-aggregate), the quantiles are read straight off a window over those counts,
-which is bounded by the distinct values, not the rows; the bracket is only
-for groups with many distinct values.
-
-Both passes are ordinary grouped aggregates and joins against a per-group
-table whose size is the number of groups times the number of probabilities;
-that table is broadcast, so this is meant for few groups (leagues, columns).
+task, so its memory grows with the distinct values of the group.  Here values
+are reduced to (value, count) rows, each group's values are split into ranges,
+and running counts over the ranges give every value its ranks.  The quantile of
+probability p is read off at position h = p (n - 1) of the sorted values, with
+linear interpolation, as numpy and DuckDB's ``quantile_cont`` do.
+
+Approximate quantiles choose the edges of the ranges.  They only balance the
+work: any edges give the same answer.  The edges are written once to the
+checkpoint folder, because every pass must see the same ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-# Largest number of distinct values per group ranked directly from value counts.
-DISTINCT_LIMIT = 200_000
-
-
-def _from_counts(counts: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
-    """Quantiles from (keys..., x, _c) rows: a window over distinct values per group."""
-    upto = Window.partitionBy(*keys).orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    ranked = counts.withColumns({"_upto": F.sum("_c").over(upto), "_n": F.sum("_c").over(whole)})
-    per_p = ranked.select("*", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("P"))
-    per_p = per_p.withColumn("_h", F.col("P") * (F.col("_n") - 1)).withColumns({
-        "_k1": F.floor("_h"), "_k2": F.ceil("_h")})
-    start, end = F.col("_upto") - F.col("_c"), F.col("_upto")
-
-    def covers(k):
-        return (start <= F.col(k)) & (F.col(k) < end)
-
-    picked = per_p.groupBy(*keys, "P").agg(
-        F.max(F.when(covers("_k1"), F.col("x"))).alias("_v1"),
-        F.max(F.when(covers("_k2"), F.col("x"))).alias("_v2"),
-        F.first("_h").alias("_h"), F.first("_k1").alias("_k1"))
-    value = F.col("_v1") + (F.col("_h") - F.col("_k1")) * (F.col("_v2") - F.col("_v1"))
-    return picked.select(*keys, "P", value.alias("Value"))
+from courtline.operators.windows import blocked_running
+from courtline.session import checkpoint_root
+
+# Ranges that a group's distinct values are split into; each is sorted by one task.
+DEFAULT_RANGES = 200
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], by: list[str], probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY,
-                    distinct_limit: int = DISTINCT_LIMIT) -> DataFrame:
+                    ranges: int = DEFAULT_RANGES) -> DataFrame:
     """Rows (by..., Feature, P, Value): the exact quantile P of each column per group.
 
     NULL values are ignored; a group with no value in a column has no row.
@@ -70,52 +37,32 @@ def exact_quantiles(df: DataFrame, cols: list[str], by: list[str], probs: list[f
         .filter(F.col("x").isNotNull())
     keys = by + ["Feature"]
     counts = long.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("_c"))
-    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    if widest is None or widest <= distinct_limit:
-        return _from_counts(counts, keys, probs)
-    delta = 2.0 / accuracy
-    edges = []
-    for p in probs:
-        edges += [max(0.0, p - delta), min(1.0, p + delta)]
-    sketch = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("x", edges, accuracy).alias("_edges"))
-    per_p = sketch.select(*keys, "_n", F.inline(F.array(*[
-        F.struct(F.lit(p).alias("P"), F.col("_edges")[2 * i].alias("_lo"),
-                 F.col("_edges")[2 * i + 1].alias("_hi"))
-        for i, p in enumerate(probs)])))
-    small = F.col("_n") <= 2 * accuracy
-    per_p = per_p.withColumns({
-        "_lo": F.when(~small, F.col("_lo")), "_hi": F.when(~small, F.col("_hi")),
-        "_h": F.col("P") * (F.col("_n") - 1)}).withColumns({
-        "_k1": F.floor("_h"), "_k2": F.ceil("_h")})
-
-    flagged = long.join(F.broadcast(per_p), keys, "inner")
-    lo, hi, x = F.col("_lo"), F.col("_hi"), F.col("x")
-    below = flagged.groupBy(*keys, "P").agg(F.count_if(lo.isNotNull() & (x < lo)).alias("_below"))
-    inside = (lo.isNull() | (x >= lo)) & (hi.isNull() | (x <= hi))
-    cand = flagged.filter(inside).groupBy(*keys, "P", "x").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys, "P").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    cum = cand.withColumn("_upto", F.sum("_c").over(w))
-    ranked = cum.join(below, keys + ["P"]).join(
-        per_p.select(*keys, "P", "_h", "_k1", "_k2"), keys + ["P"])
-    start = F.col("_below") + F.col("_upto") - F.col("_c")
-    end = F.col("_below") + F.col("_upto")
-
-    def covers(k):
-        return (start <= F.col(k)) & (F.col(k) < end)
-
-    picked = ranked.groupBy(*keys, "P").agg(
-        F.max(F.when(covers("_k1"), F.col("x"))).alias("_v1"),
-        F.max(F.when(covers("_k2"), F.col("x"))).alias("_v2"),
-        F.first("_h").alias("_h"), F.first("_k1").alias("_k1"))
-    value = F.col("_v1") + (F.col("_h") - F.col("_k1")) * (F.col("_v2") - F.col("_v1"))
+
+    checkpoint_root(df.sparkSession)
+    groups = counts.groupBy(*keys).agg(
+        F.sum("_c").alias("_n"),
+        F.percentile_approx("x", [i / ranges for i in range(1, ranges)], 10 * ranges).alias("_edges")
+    ).checkpoint()
+    same_group = reduce(lambda a, b: a & b, [F.col(f"c.{k}").eqNullSafe(F.col(f"g.{k}")) for k in keys])
+    ranged = counts.alias("c").join(groups.alias("g"), same_group).select(
+        "c.*", "_n", F.size(F.filter("_edges", lambda edge: edge < F.col("x"))).alias("_range"))
+    running = blocked_running(ranged, keys, [F.col("x")], {"_block": F.col("_range")}, {"_upto": F.col("_c")})
+
+    h = F.col("P") * (F.col("_n") - 1)
+
+    def at(position):
+        covered = (F.col("_upto") - F.col("_c") <= position) & (position < F.col("_upto"))
+        return F.max(F.when(covered, F.col("x")))
+
+    picked = running.withColumn("P", F.explode(F.array(*[F.lit(float(p)) for p in probs]))) \
+        .groupBy(*keys, "P").agg(at(F.floor(h)).alias("_low"), at(F.ceil(h)).alias("_high"),
+                                 F.first(h - F.floor(h)).alias("_part"))
+    value = F.col("_low") + F.col("_part") * (F.col("_high") - F.col("_low"))
     return picked.select(*keys, "P", value.alias("Value"))
 
 
-def exact_medians_wide(df: DataFrame, cols: list[str], by: list[str], prefix: str = "_fill_",
-                       accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def exact_medians_wide(df: DataFrame, cols: list[str], by: list[str], prefix: str = "_fill_") -> DataFrame:
     """One row per group with ``prefix + column`` = the exact median of each column."""
-    q = exact_quantiles(df, cols, by, [0.5], accuracy)
+    q = exact_quantiles(df, cols, by, [0.5])
     wide = q.groupBy(*by).pivot("Feature", cols).agg(F.first("Value"))
     return wide.select(*by, *[F.col(c).alias(f"{prefix}{c}") for c in cols])

@@ -7,6 +7,7 @@ table read back.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from courtline.operators import games as G
 from courtline.operators import stats as S
 from courtline.plans.inputs import with_games
-from courtline.session import work_dir
+from courtline.session import checkpoint_root, work_dir
 from courtline.sources import results_store as R
 from courtline.sources import tables
 
@@ -44,10 +45,15 @@ def ingest_game_results(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def results_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None,
                      max_age_hours: float = 24) -> DataFrame:
-    """Clean games served from a staged snapshot, rebuilt when stale, missing or unreadable."""
-    snapshot_dir = snapshot_dir or work_dir(spark, "snapshot")
-    games, rebuilt = R.snapshot(spark, tables.table_path(data_dir, "game_results"), snapshot_dir,
-                                max_age_hours)
+    """Clean games served from a staged snapshot, rebuilt when stale, missing or unreadable.
+
+    Unless a folder is given, each source has its own under the checkpoint
+    folder, so later calls find the snapshot again.
+    """
+    source = tables.table_path(data_dir, "game_results")
+    snapshot_dir = snapshot_dir or (
+        f"{checkpoint_root(spark)}/snapshot-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
+    games, rebuilt = R.snapshot(spark, source, snapshot_dir, max_age_hours)
     log.info("results snapshot %s", "rebuilt" if rebuilt else "reused")
     return games
 

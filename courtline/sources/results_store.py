@@ -9,7 +9,8 @@ the valid rows only, with WLoc cleaned.
 Writes replace whole League/Season partitions through dynamic partition
 overwrite, staged through a separate folder so no job reads and writes the
 same files.  Every step is idempotent: re-running a batch after a stop gives
-the same table.  A game's League and Season are taken as part of its
+the same table, and a replacement that a stop cut short is first finished from
+the staged copy.  A game's League and Season are taken as part of its
 identity; a batch touching a GameSeq also rewrites the partitions where that
 GameSeq was stored before.
 """
@@ -34,6 +35,8 @@ PARTITIONS = ["League", "Season"]
 COLUMNS = [f.name for f in GAME_RESULTS_SCHEMA.fields]
 STORE_SCHEMA = (", ".join(f"{f.name} {f.dataType.simpleString()}" for f in GAME_RESULTS_SCHEMA.fields)
                 + ", Reason string")
+# Stands in for the rows of a partition that lost all its games.
+EMPTIED = "partition emptied"
 
 
 def with_status(latest: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def read_store(spark: SparkSession, path: str, valid_only: bool = True) -> DataF
 
 def quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Games whose latest version is invalid, with the reason."""
-    return read_store(spark, path, valid_only=False).filter(F.col("Reason").isNotNull())
+    return read_store(spark, path, valid_only=False).filter(F.col("Reason") != EMPTIED)
 
 
 # --- full ingest ------------------------------------------------------------------
@@ -81,6 +84,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, store_path: str, staging_
     repeats change nothing.  Only the touched League/Season partitions are
     rewritten.
     """
+    _finish_replacement(spark, store_path, staging_path)
     # the batch's latest versions feed three actions below; keep them for the
     # duration of this merge only
     batch_latest = latest_versions(batch.select(*COLUMNS)).persist()
@@ -111,12 +115,31 @@ def _merge_latest(spark: SparkSession, batch_latest: DataFrame, store_path: str,
     if stored is not None:
         old = stored.join(F.broadcast(keys), PARTITIONS, "left_semi").select(*COLUMNS)
         merged_input = old.unionByName(merged_input)
-    merged = with_status(latest_versions(merged_input))
-    _write_partitions(merged, staging_path, dynamic=False)
-    _write_partitions(spark.read.schema(STORE_SCHEMA).parquet(staging_path), store_path, dynamic=True)
+    _write_partitions(with_status(latest_versions(merged_input)), staging_path, dynamic=False)
+    staged = spark.read.schema(STORE_SCHEMA).parquet(staging_path)
+    emptied = keys.join(staged.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti").collect()
+    _write_marker(spark, _pending(staging_path), {"emptied": [list(r) for r in emptied]})
+    _finish_replacement(spark, store_path, staging_path)
     return touched
 
 
+def _pending(staging_path: str) -> str:
+    return f"{staging_path.rstrip('/')}-pending"
+
+
+def _finish_replacement(spark: SparkSession, store_path: str, staging_path: str) -> None:
+    """Replace the store's partitions by the staged ones, if a complete staged copy waits."""
+    pending = _read_marker(spark, _pending(staging_path))
+    if not pending:
+        return
+    staged = spark.read.schema(STORE_SCHEMA).parquet(staging_path)
+    if pending["emptied"]:
+        gone = spark.createDataFrame(pending["emptied"], "League string, Season int")
+        staged = staged.unionByName(gone.withColumn("Reason", F.lit(EMPTIED)), allowMissingColumns=True)
+    _write_partitions(staged, store_path, dynamic=True)
+    _write_marker(spark, _pending(staging_path), {})
+
+
 def with_emptied(rows: DataFrame, touched: DataFrame) -> DataFrame:
     """``rows`` plus an otherwise NULL row for each touched partition that has none.
 
@@ -134,7 +157,8 @@ def _is_missing(error: AnalysisException) -> bool:
 def _existing_store(spark: SparkSession, store_path: str) -> DataFrame | None:
     """The stored games, or None if nothing was stored yet; any other failure to read is an error."""
     try:
-        return spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*COLUMNS, "Reason")
+        stored = spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*COLUMNS, "Reason")
+        return stored.filter(~F.col("Reason").eqNullSafe(EMPTIED))
     except AnalysisException as error:
         if _is_missing(error):
             return None
@@ -187,12 +211,21 @@ def incremental_merge(spark: SparkSession, raw: DataFrame, store_dir: str, days:
 
 # --- snapshots ----------------------------------------------------------------------
 
+def _files_digest(spark: SparkSession, path: str) -> list:
+    """Number, bytes and a hash of the data files under ``path``, from their listing alone."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.parquet").load(path))
+    row = files.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0)),
+                    F.coalesce(F.bit_xor(F.xxhash64("path", "modificationTime", "length")), F.lit(0))).first()
+    return list(row)
+
+
 def snapshot(spark: SparkSession, raw_path: str, snapshot_dir: str, max_age_hours: float = 24,
              now: dt.datetime | None = None) -> tuple[DataFrame, bool]:
     """Serve the clean games from a columnar snapshot, rebuilding when needed.
 
     The snapshot is reused when its marker is younger than ``max_age_hours``
-    and its files are readable; otherwise (stale, missing, unreadable) it is
+    and all its files are still there as they were written; otherwise it is
     rebuilt from ``raw_path``.  Returns the games and whether it was rebuilt.
     """
     now = now or dt.datetime.now(dt.timezone.utc)
@@ -202,13 +235,14 @@ def snapshot(spark: SparkSession, raw_path: str, snapshot_dir: str, max_age_hour
         age = now - dt.datetime.fromisoformat(meta["built_at"])
         if age <= dt.timedelta(hours=max_age_hours):
             try:
-                games = read_store(spark, data)
-                games.limit(1).collect()
-                return games, False
-            except Exception as exc:
-                log.warning("snapshot %s is unreadable (%s); rebuilding", snapshot_dir, exc)
+                if _files_digest(spark, data) == meta["files"]:
+                    return read_store(spark, data), False
+                log.warning("files of snapshot %s are missing or changed; rebuilding", snapshot_dir)
+            except AnalysisException as error:
+                if not _is_missing(error):
+                    raise
     _write_marker(spark, marker, {"built_at": None, "state": "building"})
     raw = spark.read.schema(GAME_RESULTS_SCHEMA).parquet(raw_path)
     ingest(raw, data)
-    _write_marker(spark, marker, {"built_at": now.isoformat()})
+    _write_marker(spark, marker, {"built_at": now.isoformat(), "files": _files_digest(spark, data)})
     return read_store(spark, data), True

@@ -1,4 +1,4 @@
-"""Exact quantiles against numpy, including brackets far narrower than the data."""
+"""Exact quantiles against numpy, whatever the number of ranges."""
 
 import numpy as np
 import pytest
@@ -6,8 +6,8 @@ import pytest
 from courtline.operators.quantiles import exact_medians_wide, exact_quantiles
 
 
-@pytest.mark.parametrize("accuracy,distinct_limit", [(50, 10), (100_000, 10), (50, 200_000)])
-def test_quantiles_match_numpy(spark, accuracy, distinct_limit):
+@pytest.mark.parametrize("ranges", [2, 7, 200])
+def test_quantiles_match_numpy(spark, ranges):
     rng = np.random.default_rng(5)
     # made-up values for the test: a hot group with many ties, a tiny group,
     # a group of one value, and NULLs
@@ -17,8 +17,7 @@ def test_quantiles_match_numpy(spark, accuracy, distinct_limit):
     rows += [("one", 7.5), ("none", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    got = {(r.g, r.P): r.Value for r in exact_quantiles(df, ["v"], ["g"], probs, accuracy,
-                                                                  distinct_limit).collect()}
+    got = {(r.g, r.P): r.Value for r in exact_quantiles(df, ["v"], ["g"], probs, ranges).collect()}
     for g in ("hot", "small", "one"):
         vals = np.array([v for k, v in rows if k == g and v is not None])
         for p in probs:

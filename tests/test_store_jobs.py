@@ -62,6 +62,49 @@ def test_snapshot_reuse_and_rebuild(spark, scratch):
     assert_same(games, d, J.CLEAN_GAMES_SQL)
 
 
+def test_snapshot_with_a_missing_file_is_rebuilt(spark, scratch):
+    d = sf_dir("sf0.001")
+    raw = tables.table_path(d, "game_results")
+    R.snapshot(spark, raw, f"{scratch}/snap")
+    season = f"{scratch}/snap/data/League=M/Season=2001"
+    for name in os.listdir(season):
+        os.remove(f"{season}/{name}")
+    games, rebuilt = R.snapshot(spark, raw, f"{scratch}/snap")
+    assert rebuilt
+    assert_same(games, d, J.CLEAN_GAMES_SQL)
+
+
+def test_merge_after_a_stop_during_replacement_loses_nothing(spark, scratch, monkeypatch):
+    d = sf_dir("sf0.001")
+    raw = tables.game_results(spark, d)
+    store, staging, write = f"{scratch}/games", f"{scratch}/staging", R._write_partitions
+
+    def stopping(df, path, dynamic):
+        if not dynamic:
+            return write(df, path, dynamic)
+        write(df.limit(0), path, False)
+        raise RuntimeError("made-up stop for the test")
+
+    R.merge_batch(spark, raw, store, staging)
+    monkeypatch.setattr(R, "_write_partitions", stopping)
+    with pytest.raises(RuntimeError):
+        R.merge_batch(spark, raw, store, staging)
+    monkeypatch.setattr(R, "_write_partitions", write)
+    R.merge_batch(spark, raw.limit(1), store, staging)
+    assert_same(R.read_store(spark, store), d, J.CLEAN_GAMES_SQL)
+
+
+def test_game_that_moves_leaves_an_emptied_season(spark, scratch):
+    one = tables.game_results(spark, sf_dir("sf0.001")).filter("League = 'M'").limit(1)
+    moved = one.withColumns({"Season": F.col("Season") + 100, "LoadedAt": F.lit("2100-01-01").cast("timestamp")})
+    for batch in (one, moved, moved):
+        R.merge_batch(spark, batch, f"{scratch}/games", f"{scratch}/staging")
+    stored = R.read_store(spark, f"{scratch}/games", valid_only=False).collect()
+    assert sorted(r.Season for r in stored if r.GameSeq is not None) == [moved.first().Season]
+    assert R.read_store(spark, f"{scratch}/games").filter("GameSeq IS NULL").count() == 0
+    assert R.quarantine(spark, f"{scratch}/games").count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_incremental_merge_equals_full_build(spark, scratch, folder):
     d = sf_dir(folder)
