@@ -213,6 +213,20 @@ def all_pairs(seeds: DataFrame, salt_buckets: int = 16) -> DataFrame:
     return pairs.select("League", "Season", "LowID", "HighID")
 
 
+def field_features(field: DataFrame, features: DataFrame) -> DataFrame:
+    """One feature row, with LowID and HighID, per pair of field teams that has any.
+
+    Of a pair requested in both orders, the row that names the lower ID first is taken.
+    """
+    keyed = features.withColumns({"LowID": pair_low("Team1ID", "Team2ID"),
+                                  "HighID": pair_high("Team1ID", "Team2ID")}).filter("LowID < HighID")
+    for side in ("LowID", "HighID"):
+        keyed = keyed.join(field.withColumnRenamed("TeamID", side), ["League", "Season", side], "left_semi")
+    row = F.struct(*[c for c in keyed.columns if c not in PAIR])
+    first = F.struct(F.col("Team1ID") > F.col("Team2ID"), F.col("ID"))
+    return keyed.groupBy(*PAIR).agg(F.min_by(row, first).alias("_row")).select(*PAIR, "_row.*")
+
+
 def pair_feature_lookup(pairs: DataFrame, features: DataFrame) -> DataFrame:
     """For each pair, the feature row in either team order, preferring low-first.
 

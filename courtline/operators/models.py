@@ -156,7 +156,8 @@ def fit_league_model(train: DataFrame, league: str, kind: str = "random_forest",
     elif impute:
         row = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in features]).first()
         fills = {c: row[c] for c in features}
-    model = LeagueModel(league, kind, features, fills, pipeline=None)
+    model = LeagueModel(league, kind, features, fills, pipeline=None,
+                        metrics={"train_rows": sum(counts.values())})
     prepared = model.prepare(train)
     if scale:
         stats = prepared.agg(*[F.avg(c).alias(f"m_{c}") for c in features],

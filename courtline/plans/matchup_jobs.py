@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,11 +12,13 @@ from courtline.operators import form
 from courtline.operators import games as G
 from courtline.operators import matchups as M
 from courtline.operators import stats as S
-from courtline.plans.inputs import regular_games, team_season_table, valid_games, with_games
+from courtline.plans.inputs import regular_games, reused, team_season_table, valid_games, with_games
 from courtline.session import work_dir
 from courtline.sources import tables
 from courtline.sources.sinks import read_feature_tables, write_feature_tables
 
+log = logging.getLogger(__name__)
+
 # Parsed requests in DuckDB: trimmed, split on '_', three optionally negative
 # decimal integers that fit their types.
 PARSED_REQUESTS_CTE = r"""
@@ -282,11 +286,12 @@ FROM f a JOIN f b ON a.League = b.League AND a.Season = b.Season AND a.TeamID <
 def pair_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field pair's feature row in either order (low-first preferred).
 
-    Pairs with no feature row keep NULL MatchedID; they are the misses a
-    caller logs (see :func:`log_missing_pairs`).
+    Pairs with no feature row keep NULL MatchedID; their number is logged.
     """
-    pairs = M.all_pairs(tables.tourney_seeds(spark, data_dir))
-    return M.pair_feature_lookup(pairs, submission_features(spark, data_dir))
+    seeds, feats = tables.tourney_seeds(spark, data_dir), reused(submission_features(spark, data_dir))
+    field = M.field_teams(seeds)
+    log_missing_pairs(field, M.field_features(field, feats), log)
+    return M.pair_feature_lookup(M.all_pairs(seeds), feats)
 
 
 PAIR_FEATURE_LOOKUP_SQL = with_requests("""
@@ -361,11 +366,16 @@ LEFT JOIN f f2 ON f2.League = s.League AND f2.Season = s.Season AND f2.TeamID =
 """)
 
 
-def log_missing_pairs(lookup: DataFrame, logger, limit: int = 20) -> int:
-    """Log how many pairs have no feature row, with a bounded sample of them."""
-    misses = lookup.filter(F.col("MatchedID").isNull())
-    n = misses.count()
-    if n:
-        sample = [f"{r.Season}_{r.LowID}_{r.HighID}" for r in misses.limit(limit).collect()]
-        logger.warning("%d field pairs have no feature row, e.g. %s", n, ", ".join(sample))
-    return n
+def log_missing_pairs(field: DataFrame, found: DataFrame, logger) -> int:
+    """Log per league-season how many pairs of ``field`` teams have no row in ``found``.
+
+    A field of n teams has n (n - 1) / 2 pairs, so none need be formed to count them.
+    """
+    by = ["League", "Season"]
+    teams = field.groupBy(*by).agg(F.count("TeamID").alias("n"))
+    have = found.groupBy(*by).agg(F.count(F.lit(1)).alias("found"))
+    missing = teams.join(have, by, "left").select(
+        *by, F.expr("n * (n - 1) div 2 - coalesce(found, 0)").alias("missing")).filter("missing > 0").collect()
+    for r in missing:
+        logger.warning("%s %d: %d field pairs have no feature row", r.League, r.Season, r.missing)
+    return sum(r.missing for r in missing)

@@ -10,12 +10,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.tuning import CrossValidator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,15 +28,19 @@ from courtline.operators.models import (
     MAX_TREE_DEPTH,
     LeagueModel,
     FIT_MEMORY_MB,
-    TrainingInputError,
     check_training_input,
     fit_league_model,
     usable_features,
 )
-from courtline.plans.inputs import team_season_table, valid_games
+from courtline.plans.inputs import reused, team_season_table, valid_games
 from courtline.plans.matchup_jobs import log_missing_pairs, submission_features
-from courtline.plans.model_jobs import impute_median, training_set
-from courtline.session import checkpoint_root, work_dir
+from courtline.plans.model_jobs import (
+    FeatureTableError,
+    impute_median,
+    training_set,
+    validate_feature_table,
+)
+from courtline.session import work_dir
 from courtline.sources import tables
 
 log = logging.getLogger(__name__)
@@ -49,23 +53,28 @@ HOLDOUT_SCHEMA = ("League string, TrainRows bigint, TestRows bigint, Accuracy do
 FIT_THREADS = 8
 
 
-# Rows per partition of model inputs; MLlib runs one task per partition per
-# tree level, so tiny inputs spread over many partitions only add overhead.
-ROWS_PER_FIT_PARTITION = 200_000
+LEAGUES = ("M", "W")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def fit_input(df: DataFrame, key: str = "ID", partitions: int | None = None) -> DataFrame:
+    """Write the rows a model is fitted on to the shared checkpoint folder.
 
-    Model fitting runs many jobs over the same rows; a reliable checkpoint
-    keeps each plan small and survives the loss of executors.  The result is
-    coalesced to about one partition per 200,000 rows.
+    Fitting runs many jobs over the same rows; a reliable checkpoint keeps each
+    plan small and survives the loss of executors.  Forests draw their samples
+    partition by partition, so rows are placed and sorted by ``key``.  Spark
+    sizes the partitions; give ``partitions`` to get the same forest whatever
+    the cluster's settings.
     """
-    checkpoint_root(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    rows = saved.count()
-    wanted = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
-    return saved.coalesce(wanted) if wanted < saved.rdd.getNumPartitions() else saved
+    placed = df.repartition(key) if partitions is None else df.repartition(partitions, key)
+    return reused(placed.sortWithinPartitions(key))
+
+
+def labelled_by_league(rows: DataFrame) -> dict[str, DataFrame]:
+    """Each league's training rows; unusable tables are refused, small ones logged."""
+    leagues = _leagues(rows)
+    if not leagues:
+        raise FeatureTableError("no labelled rows to train on")
+    return {lg: validate_feature_table(rows, lg) for lg in leagues}
 
 
 def _parallel(fn: Callable, items: list) -> list:
@@ -88,11 +97,6 @@ def _holdout_metrics(scored: DataFrame) -> dict[str, dict]:
     return {r.League: r.asDict() for r in rows}
 
 
-def _scored_once(df: DataFrame) -> DataFrame:
-    """Score once and reuse: several metrics read the same predictions."""
-    return materialize(df)
-
-
 def _stratified(ts: DataFrame, seed: int = 42) -> DataFrame:
     return P.split_sides(ts, ["League", "Result"], seed, 0.2)
 
@@ -100,14 +104,13 @@ def _stratified(ts: DataFrame, seed: int = 42) -> DataFrame:
 # --- single-model jobs --------------------------------------------------------------
 
 def _fit_per_league(train: DataFrame, kind: str, **params) -> dict[str, LeagueModel]:
-    leagues = _leagues(train)
-    models = _parallel(lambda lg: fit_league_model(train.filter(F.col("League") == lg), lg, kind, **params),
-                       leagues)
-    return dict(zip(leagues, models))
+    rows = labelled_by_league(train)
+    models = _parallel(lambda lg: fit_league_model(rows[lg], lg, kind, **params), list(rows))
+    return dict(zip(rows, models))
 
 
 def _score_side(spark: SparkSession, data_dir: str, kind: str, **params) -> DataFrame:
-    ts = materialize(_stratified(training_set(spark, data_dir)))
+    ts = fit_input(_stratified(training_set(spark, data_dir)))
     models = _fit_per_league(ts.filter(F.col("Side") == "train"), kind, **params)
     test = ts.filter(F.col("Side") == "test")
     parts = [m.score(test.filter(F.col("League") == lg)).select("ID", "League", "Result", "Pred")
@@ -142,7 +145,7 @@ def logistic_models(ts: DataFrame) -> dict[str, LeagueModel]:
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted win probability of every labelled matchup under its league's logistic model."""
-    ts = materialize(training_set(spark, data_dir))
+    ts = fit_input(training_set(spark, data_dir))
     models = logistic_models(ts)
     parts = [m.score(ts.filter(F.col("League") == lg)).select("ID", "League", "Pred")
              for lg, m in models.items()]
@@ -151,7 +154,7 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested matchup scored by its league's logistic model after median imputation."""
-    models = logistic_models(materialize(training_set(spark, data_dir)))
+    models = logistic_models(fit_input(training_set(spark, data_dir)))
     rows = impute_median(spark, data_dir)
     parts = [m.score(rows.filter(F.col("League") == lg)).select(
         "ID", "League", "Pred", X.predict_binary("Pred").alias("PredBinary"))
@@ -161,6 +164,33 @@ def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- train, evaluate, persist ---------------------------------------------------------
 
+def evaluate_league_model(spark: SparkSession, model: LeagueModel, test: DataFrame, path: str) -> DataFrame:
+    """Score a league's holdout rows and save the model with its metrics, report and ROC curve.
+
+    Returns the classification report read back from ``path/report``.
+    """
+    scored = reused(model.score(test).select("League", "Result", "Pred"))
+    found = _holdout_metrics(scored).get(model.league, {})
+    model.metrics |= {"test_rows": found.get("Rows", 0), "accuracy": found.get("Accuracy"),
+                      "log_loss": found.get("LogLoss"), "auc": found.get("AUC")}
+    model.save(spark, path)
+    X.roc_curve(scored, ["League"]).write.mode("overwrite").parquet(f"{path}/roc_curve")
+    X.classification_report(scored, ["League"]).write.mode("overwrite").parquet(f"{path}/report")
+    return spark.read.parquet(f"{path}/report")
+
+
+def train_league_model(spark: SparkSession, sides: DataFrame, league: str, path: str,
+                       num_trees: int = 50, seed: int = 42) -> LeagueModel:
+    """Fit a league's forest on the 'train' side, test it on the other and save it under ``path``."""
+    rows = validate_feature_table(sides, league)
+    train = rows.filter(F.col("Side") == "train")
+    model = fit_league_model(train, league, "random_forest", num_trees=num_trees, seed=seed)
+    evaluate_league_model(spark, model, rows.filter(F.col("Side") == "test"), path)
+    top = sorted(model.importances(), key=lambda t: (-t[1], t[0]))[:10]
+    log.info("league %s top features: %s", league, ", ".join(f"{f}={v:.3f}" for f, v in top))
+    return model
+
+
 def train_league_models(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                         num_trees: int = 50, seed: int = 42) -> tuple[dict[str, LeagueModel], DataFrame]:
     """Stratified 80/20 split, median imputation from the training side, forest per league.
@@ -170,24 +200,12 @@ def train_league_models(spark: SparkSession, data_dir: str, model_dir: str | Non
     per-league metric rows.
     """
     model_dir = model_dir or work_dir(spark, "models")
-    ts = materialize(_stratified(training_set(spark, data_dir), seed))
-    train, test = ts.filter(F.col("Side") == "train"), ts.filter(F.col("Side") == "test")
-    models = _fit_per_league(train, "random_forest", num_trees=num_trees, seed=seed)
-    scored = _union([m.score(test.filter(F.col("League") == lg)) for lg, m in models.items()],
-                    "League string, Result int, Pred double", spark)
-    metrics = _holdout_metrics(_scored_once(scored.select("League", "Result", "Pred")))
-    sizes = {r.League: (r.tr, r.te) for r in ts.groupBy("League").agg(
-        F.count_if(F.col("Side") == "train").alias("tr"),
-        F.count_if(F.col("Side") == "test").alias("te")).collect()}
-    rows = []
-    for lg, model in models.items():
-        m = metrics.get(lg, {})
-        model.metrics = {"train_rows": sizes[lg][0], "test_rows": sizes[lg][1],
-                         "accuracy": m.get("Accuracy"), "log_loss": m.get("LogLoss"), "auc": m.get("AUC")}
-        model.save(spark, f"{model_dir}/{lg}")
-        top = sorted(model.importances(), key=lambda t: (-t[1], t[0]))[:10]
-        log.info("league %s top features: %s", lg, ", ".join(f"{f}={v:.3f}" for f, v in top))
-        rows.append((lg, sizes[lg][0], sizes[lg][1], m.get("Accuracy"), m.get("LogLoss"), m.get("AUC")))
+    sides = fit_input(_stratified(training_set(spark, data_dir), seed))
+    leagues = list(labelled_by_league(sides))
+    models = dict(zip(leagues, _parallel(
+        lambda lg: train_league_model(spark, sides, lg, f"{model_dir}/{lg}", num_trees, seed), leagues)))
+    names = ("train_rows", "test_rows", "accuracy", "log_loss", "auc")
+    rows = [(lg, *[m.metrics[n] for n in names]) for lg, m in models.items()]
     return models, spark.createDataFrame(rows, HOLDOUT_SCHEMA)
 
 
@@ -231,12 +249,13 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 5, num_trees: int = 100) -> DataFrame:
     """Train and validation metrics of a forest on each of k stratified folds, per league."""
-    ts = materialize(P.assign_folds(training_set(spark, data_dir), ["League", "Result"], k, 42))
-    tasks = [(lg, fold) for lg in _leagues(ts) for fold in range(k)]
+    ts = fit_input(P.assign_folds(training_set(spark, data_dir), ["League", "Result"], k, 42))
+    leagues = labelled_by_league(ts)
+    tasks = [(lg, fold) for lg in leagues for fold in range(k)]
 
     def run(task):
         lg, fold = task
-        league_rows = ts.filter(F.col("League") == lg)
+        league_rows = leagues[lg]
         train = league_rows.filter(F.col("Fold") != fold)
         model = fit_league_model(train, lg, "random_forest", num_trees=num_trees, seed=42)
         return [model.score(rows).select("League", F.lit(fold).alias("Fold"), F.lit(side).alias("Side"),
@@ -245,7 +264,7 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5, num_trees: in
                                    ("validation", league_rows.filter(F.col("Fold") == fold)))]
 
     parts = [p for pair in _parallel(run, tasks) for p in pair]
-    scored = _scored_once(_union(parts, "League string, Fold int, Side string, Result int, Pred double",
+    scored = reused(_union(parts, "League string, Fold int, Side string, Result int, Pred double",
                                  spark))
     by = ["League", "Fold", "Side"]
     out = (X.accuracy(scored, by).select(*by, "Rows", "Accuracy")
@@ -260,46 +279,74 @@ GRID_DEPTHS = (None, 10, 20)
 GRID_MIN_SPLIT = (2, 5)
 
 
-def _min_instances(min_split: int) -> int:
-    """MLlib bounds child size, not parent size: a parent of n splits when n >= 2 m."""
-    return max(1, min_split // 2)
+def _scaling(rows: DataFrame) -> PipelineModel:
+    """Feature vectors standardised by the statistics of ``rows``."""
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=usable_features(rows, DIFF_FEATURES), outputCol="features", handleInvalid="keep"),
+        StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)]).fit(rows)
+
+
+def _forest(trees: int, depth: int | None, min_split: int, seed: int = 42) -> RandomForestClassifier:
+    # MLlib bounds the size of children, not of parents: a parent of n rows splits when n >= 2 m
+    return RandomForestClassifier(
+        labelCol="Result", featuresCol="scaled", numTrees=trees, seed=seed,
+        maxDepth=MAX_TREE_DEPTH if depth is None else depth, minInstancesPerNode=max(1, min_split // 2),
+        cacheNodeIds=True, maxMemoryInMB=FIT_MEMORY_MB)
+
+
+def _grid_losses(train: DataFrame, test: DataFrame, depth: int | None, min_split: int) -> list[float]:
+    """Validation log loss for each number of trees in the grid.
+
+    A forest's probability is the mean over its trees, so one of 200 trees is
+    two of 100 averaged, and the first of them serves both settings.
+    """
+    scored, step = test.select("Result", "scaled"), GRID_TREES[0]
+    preds = []
+    for i in range(GRID_TREES[-1] // step):
+        model = _forest(step, depth, min_split, 42 + i).fit(train)
+        scored = model.transform(scored).withColumn(f"p{i}", vector_to_array("probability")[1]).drop(
+            "rawPrediction", "probability", "prediction")
+        preds.append(F.col(f"p{i}"))
+    means = [reduce(lambda a, b: a + b, preds[:n // step]) / (n // step) for n in GRID_TREES]
+    long = scored.select("Result", F.posexplode(F.array(*means)).alias("Trees", "Pred"))
+    return [r.LogLoss for r in X.log_loss(long, ["Trees"]).orderBy("Trees").collect()]
 
 
 def grid_search(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                parallelism: int = 4) -> DataFrame:
+                folds: int = 5) -> DataFrame:
     """Cross-validated log loss of every forest setting per league; the best is refitted.
 
-    Features are standardised inside each fit (a pipeline stage), folds are
-    the stratified folds, and ``CrossValidator`` refits the best setting on all
-    rows; that model is saved under ``model_dir/<League>``.
+    Features are standardised by the training side of each stratified fold.
+    The best setting is refitted on all rows and saved under ``model_dir/<League>``.
     """
     model_dir = model_dir or work_dir(spark, "grid")
-    ts = materialize(P.assign_folds(training_set(spark, data_dir), ["League", "Result"], 5, 42))
-    settings = [(t, d, s) for t in GRID_TREES for d in GRID_DEPTHS for s in GRID_MIN_SPLIT]
-
-    def tune(lg: str) -> list[tuple]:
-        data = ts.filter(F.col("League") == lg)
-        check_training_input(data)
-        feats = usable_features(data, DIFF_FEATURES)
-        rf = RandomForestClassifier(labelCol="Result", featuresCol="scaled", seed=42, cacheNodeIds=True,
-                                    maxMemoryInMB=FIT_MEMORY_MB)
-        pipe = Pipeline(stages=[
-            VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep"),
-            StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True),
-            rf])
-        maps = [{rf.numTrees: t, rf.maxDepth: d if d is not None else MAX_TREE_DEPTH,
-                 rf.minInstancesPerNode: _min_instances(s)} for t, d, s in settings]
-        evaluator = MulticlassClassificationEvaluator(labelCol="Result", metricName="logLoss", eps=X.EPS)
-        cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, evaluator=evaluator,
-                            foldCol="Fold", numFolds=5, parallelism=parallelism, seed=42)
-        fitted = cv.fit(data)
-        fitted.bestModel.write().overwrite().save(f"{model_dir}/{lg}")
-        order = sorted(range(len(settings)), key=lambda i: (fitted.avgMetrics[i], i))
-        rank = {i: r + 1 for r, i in enumerate(order)}
-        return [(lg, t, d, s, float(fitted.avgMetrics[i]), rank[i], rank[i] == 1)
-                for i, (t, d, s) in enumerate(settings)]
-
-    rows = [r for part in _parallel(tune, _leagues(ts)) for r in part]
+    leagues = labelled_by_league(fit_input(
+        P.assign_folds(training_set(spark, data_dir), ["League", "Result"], folds, 42)))
+    for rows in leagues.values():
+        check_training_input(rows)
+
+    def prepare(task: tuple[str, int]) -> tuple[DataFrame, DataFrame]:
+        league, fold = task
+        train = leagues[league].filter(F.col("Fold") != fold)
+        scaling = _scaling(train)
+        return scaling.transform(train), scaling.transform(leagues[league].filter(F.col("Fold") == fold))
+
+    splits = [(lg, fold) for lg in leagues for fold in range(folds)]
+    sides = dict(zip(splits, _parallel(prepare, splits)))
+    tasks = [(split, depth, size) for split in splits for depth in GRID_DEPTHS for size in GRID_MIN_SPLIT]
+    losses = dict(zip(tasks, _parallel(lambda t: _grid_losses(*sides[t[0]], *t[1:]), tasks)))
+
+    def refit(league: str) -> list[tuple]:
+        settings = [(n, d, m) for n in GRID_TREES for d in GRID_DEPTHS for m in GRID_MIN_SPLIT]
+        mean = {(n, d, m): sum(losses[(league, fold), d, m][GRID_TREES.index(n)] for fold in range(folds)) / folds
+                for n, d, m in settings}
+        order = sorted(settings, key=mean.get)
+        scaling = _scaling(leagues[league])
+        forest = _forest(*order[0]).fit(scaling.transform(leagues[league]))
+        PipelineModel([*scaling.stages, forest]).write().overwrite().save(f"{model_dir}/{league}")
+        return [(league, *s, mean[s], order.index(s) + 1, s == order[0]) for s in settings]
+
+    rows = [r for part in _parallel(refit, list(leagues)) for r in part]
     return spark.createDataFrame(rows, "League string, NumTrees int, MaxDepth int, MinSamplesSplit int, "
                                        "MeanLogLoss double, Rank int, Best boolean")
 
@@ -314,79 +361,146 @@ def write_submission(df: DataFrame, path: str, single_file: bool = False) -> Non
     out.write.mode("overwrite").option("header", True).csv(path)
 
 
-def quick_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per league: mean imputation, standard scaling and a 100-tree forest; every request scored.
+def train_quick_models(spark: SparkSession, data_dir: str, model_dir: str) -> dict[str, LeagueModel]:
+    """Per league: mean imputation, standard scaling and a 100-tree forest, tested on a fifth of the rows.
 
-    The model, its fill values (imputer) and scaling statistics are saved per
-    league, and the combined ID, Pred table is written as CSV with a header.
+    Each is saved under ``model_dir/<League>`` with its fill values, scaling
+    statistics and holdout metrics.
     """
+    sides = fit_input(P.split_sides(training_set(spark, data_dir), ["League"], 42, 0.2))
+
+    def train(item: tuple[str, DataFrame]) -> LeagueModel:
+        league, rows = item
+        train_rows = rows.filter(F.col("Side") == "train")
+        model = fit_league_model(train_rows, league, "random_forest", impute="mean", scale=True,
+                                 num_trees=100, seed=42)
+        fitted = X.accuracy(model.score(train_rows), ["League"]).first()
+        model.metrics["train_accuracy"] = fitted.Accuracy
+        evaluate_league_model(spark, model, rows.filter(F.col("Side") == "test"), f"{model_dir}/{league}")
+        log.info("league %s quick model: accuracy %.3f in training, %s on the holdout",
+                 league, fitted.Accuracy, model.metrics["accuracy"])
+        return model
+
+    leagues = labelled_by_league(sides)
+    return dict(zip(leagues, _parallel(train, list(leagues.items()))))
+
+
+def quick_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every request scored by its league's quick model; the ID, Pred table is written as CSV."""
     out_dir = out_dir or work_dir(spark, "quick")
-    ts = training_set(spark, data_dir)
-    sides = materialize(P.split_sides(ts, ["League"], 42, 0.2))
+    models = train_quick_models(spark, data_dir, f"{out_dir}/models")
     feats = submission_features(spark, data_dir)
-    parts = []
-    for lg in _leagues(sides):
-        train = sides.filter((F.col("League") == lg) & (F.col("Side") == "train"))
-        model = fit_league_model(train, lg, "random_forest", impute="mean", scale=True,
-                                 num_trees=100, seed=42)
-        model.save(spark, f"{out_dir}/models/{lg}")
-        parts.append(model.score(feats.filter(F.col("League") == lg)).select("ID", "Pred"))
-    result = _union(parts, "ID string, Pred double", spark)
+    result = _union([m.score(feats.filter(F.col("League") == lg)).select("ID", "Pred")
+                     for lg, m in models.items()], "ID string, Pred double", spark)
     write_submission(result, f"{out_dir}/submission")
     return spark.read.schema("ID string, Pred double").option("header", True).csv(f"{out_dir}/submission")
 
 
+def fitted_model_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Precision, recall and F1 of each league's standard and quick model on their holdout rows.
+
+    Report and ROC curve are saved beside each model, under
+    ``model_dir/<standard or quick>/<League>``.
+    """
+    model_dir = model_dir or work_dir(spark, "reports")
+    fitted = {"standard": train_league_models(spark, data_dir, f"{model_dir}/standard")[0],
+              "quick": train_quick_models(spark, data_dir, f"{model_dir}/quick")}
+    parts = [spark.read.parquet(f"{model_dir}/{name}/{lg}/report").select(
+        "League", F.lit(name).alias("Model"), "Class", "Precision", "Recall", "F1", "Support")
+        for name, models in fitted.items() for lg in models]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def submission_build(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                      out_dir: str | None = None) -> DataFrame:
     """Train and score both leagues, then write one combined ID, Pred submission.
 
     A league whose training fails falls back to its saved model in
-    ``model_dir``; if neither works nothing is written and the error is raised.
+    ``model_dir``; the other keeps its new one.  If a league has no requests or
+    no model at all, an error is raised and nothing is written.
     """
     model_dir = model_dir or work_dir(spark, "models")
     out_dir = out_dir or work_dir(spark, "submission")
-    feats = submission_features(spark, data_dir)
-    leagues = _leagues(feats)
-    try:
-        models, _ = train_league_models(spark, data_dir, model_dir)
-    except TrainingInputError as exc:
-        log.warning("training failed (%s); using saved models", exc)
-        models = {}
+    feats = reused(submission_features(spark, data_dir))
+    absent = set(LEAGUES) - set(_leagues(feats))
+    if absent:
+        raise FeatureTableError(f"no requested matchups for league {', '.join(sorted(absent))}")
+    sides = fit_input(_stratified(training_set(spark, data_dir)))
+
+    def model_of(league: str) -> LeagueModel:
+        try:
+            return train_league_model(spark, sides, league, f"{model_dir}/{league}")
+        except Exception:
+            log.exception("training of league %s failed; using its saved model", league)
+            return LeagueModel.load(spark, f"{model_dir}/{league}")
+
+    parts = [model.score(feats.filter(F.col("League") == lg)).select("ID", "Pred")
+             for lg, model in zip(LEAGUES, _parallel(model_of, list(LEAGUES)))]
+    write_submission(_union(parts, "ID string, Pred double", spark), out_dir)
+    return spark.read.schema("ID string, Pred double").option("header", True).csv(out_dir)
+
+
+# --- scoring from a store of features and models ------------------------------------------
+
+def build_model_store(spark: SparkSession, data_dir: str, store_dir: str) -> None:
+    """Save the matchup features under ``store_dir/features`` and a model per league beside them."""
+    submission_features(spark, data_dir).write.mode("overwrite").parquet(f"{store_dir}/features")
+    train_league_models(spark, data_dir, f"{store_dir}/models")
+
+
+def score_stored(spark: SparkSession, store_dir: str, rows: DataFrame) -> DataFrame:
+    """``rows`` of stored features with Pred = P(Team1 wins), by the store's models alone."""
+    leagues = _leagues(rows)
+    if not leagues:
+        raise FeatureTableError(f"no stored features to score in {store_dir}")
     parts = []
     for lg in leagues:
-        model = models.get(lg)
-        if model is None:
-            model = LeagueModel.load(spark, f"{model_dir}/{lg}")
-        parts.append(model.score(feats.filter(F.col("League") == lg)).select("ID", "Pred"))
-    result = _union(parts, "ID string, Pred double", spark)
-    write_submission(result, out_dir)
-    return spark.read.schema("ID string, Pred double").option("header", True).csv(out_dir)
+        model = LeagueModel.load(spark, f"{store_dir}/models/{lg}")
+        missing = [c for c in model.features if c not in rows.columns]
+        if missing:
+            raise FeatureTableError(f"league {lg}: stored features lack columns {missing}")
+        parts.append(model.score(rows.filter(F.col("League") == lg)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stored_model_predictions(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                             threshold: float = 0.5, out_dir: str | None = None) -> DataFrame:
+    """Win probability of every stored matchup, without retraining or recomputing features.
+
+    Without ``store_dir`` a store is first made from the tables.  The ID, Pred
+    table is also written as CSV.
+    """
+    if store_dir is None:
+        store_dir = work_dir(spark, "store")
+        build_model_store(spark, data_dir, store_dir)
+    scored = score_stored(spark, store_dir, spark.read.parquet(f"{store_dir}/features"))
+    write_submission(scored, out_dir or work_dir(spark, "predictions"))
+    return scored.select("ID", "League", "Pred", X.predict_binary("Pred", threshold).alias("PredBinary"))
 
 
 def tournament_predictions(spark: SparkSession, data_dir: str, season: int = 2025,
-                           leagues: tuple[str, ...] | None = None) -> DataFrame:
-    """P(lower ID wins) for every pair of a league-season field, from stored features.
+                           leagues: tuple[str, ...] | None = None, store_dir: str | None = None) -> DataFrame:
+    """P(lower ID wins) for the pairs of a league-season field that have stored features.
 
-    Pairs without a feature row are skipped and logged; a row found in
-    reversed order reports 1 minus its score.
+    The season's feature rows are looked up in the field, so pairs without one
+    are never formed; their number is logged.  A row found in reversed order
+    reports 1 minus its score.  Without ``store_dir`` a store is first made.
     """
+    if store_dir is None:
+        store_dir = work_dir(spark, "store")
+        build_model_store(spark, data_dir, store_dir)
     seeds = tables.tourney_seeds(spark, data_dir).filter(F.col("Season") == season)
+    feats = spark.read.parquet(f"{store_dir}/features").filter(F.col("Season") == season)
     if leagues:
-        seeds = seeds.filter(F.col("League").isin(*leagues))
-    pairs = M.all_pairs(seeds)
-    feats = submission_features(spark, data_dir).filter(F.col("Season") == season)
-    lookup = materialize(M.pair_feature_lookup(pairs, feats))
-    log_missing_pairs(lookup, log)
-    found = lookup.filter(F.col("MatchedID").isNotNull())
-    rows = found.join(feats.drop("League", "Season"), found["MatchedID"] == feats["ID"], "inner")
-    models, _ = train_league_models(spark, data_dir)
-    parts = []
-    for lg, model in models.items():
-        scored = model.score(rows.filter(F.col("League") == lg))
-        parts.append(scored.select(
-            "League", canonical_pair_id("Season", "LowID", "HighID").alias("ID"),
-            F.when(F.col("Flipped"), 1 - F.col("Pred")).otherwise(F.col("Pred")).alias("Pred")))
-    return _union(parts, "League string, ID string, Pred double", spark)
+        seeds, feats = (df.filter(F.col("League").isin(*leagues)) for df in (seeds, feats))
+    field = M.field_teams(seeds)
+    found = reused(M.field_features(field, feats))
+    log_missing_pairs(field, found, log)
+    if found.isEmpty():
+        return spark.createDataFrame([], "League string, ID string, Pred double")
+    pred = F.when(F.col("Team1ID") > F.col("Team2ID"), 1 - F.col("Pred")).otherwise(F.col("Pred"))
+    return score_stored(spark, store_dir, found).select(
+        "League", canonical_pair_id("Season", "LowID", "HighID").alias("ID"), pred.alias("Pred"))
 
 
 def backtest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,13 +516,13 @@ def backtest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_holdout_backtest(spark: SparkSession, data_dir: str, split_season: int = 2019) -> DataFrame:
     """Train on tournaments before ``split_season``, test on it and later, per league."""
-    rows = materialize(backtest_rows(spark, data_dir))
+    rows = fit_input(backtest_rows(spark, data_dir), "GameSeq")
     train = rows.filter(F.col("Season") < split_season)
     test = rows.filter(F.col("Season") >= split_season)
     models = _fit_per_league(train, "random_forest", num_trees=100, seed=42, impute="median")
     scored = _union([m.score(test.filter(F.col("League") == lg)).select("League", "Result", "Pred")
                      for lg, m in models.items()], "League string, Result int, Pred double", spark)
-    metrics = _holdout_metrics(_scored_once(scored))
+    metrics = _holdout_metrics(reused(scored))
     sizes = {r.League: (r.tr, r.te) for r in rows.groupBy("League").agg(
         F.count_if(F.col("Season") < split_season).alias("tr"),
         F.count_if(F.col("Season") >= split_season).alias("te")).collect()}

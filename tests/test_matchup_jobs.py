@@ -58,13 +58,11 @@ def test_reversed_request_gets_opposite_label_and_negated_diffs(spark):
 
 
 def test_missing_pairs_are_logged(spark, caplog):
-    d = sf_dir("odd")
-    lookup = J.pair_feature_lookup(spark, d)
     with caplog.at_level(logging.WARNING):
-        n = J.log_missing_pairs(lookup, logging.getLogger("courtline.test"))
-    assert n == lookup.filter("MatchedID IS NULL").count()
-    if n:
-        assert "no feature row" in caplog.text
+        lookup = J.pair_feature_lookup(spark, sf_dir("odd"))
+    logged = [r.args for r in caplog.records if "no feature row" in r.message]
+    missing = lookup.filter("MatchedID IS NULL").groupBy("League", "Season").count().collect()
+    assert missing and sorted(logged) == sorted(tuple(r) for r in missing)
 
 
 def test_feature_generation_writes_league_tables_and_rejects(spark, scratch):

@@ -110,7 +110,7 @@ def test_cross_validate_laws(spark, d):
 
 
 def test_grid_search_laws(spark):
-    rows = J.grid_search(spark, sf_dir("sf0.001"), parallelism=8).collect()
+    rows = J.grid_search(spark, sf_dir("sf0.001")).collect()
     for lg in ("M", "W"):
         mine = [r for r in rows if r.League == lg]
         assert len(mine) == 12 and sum(r.Best for r in mine) == 1
@@ -126,16 +126,53 @@ def test_submission_build_covers_every_request(spark, d):
     assert all(0 <= r.Pred <= 1 for r in out)
 
 
-def test_submission_build_falls_back_to_saved_models(spark, d, scratch, monkeypatch):
+def test_league_that_fails_uses_its_saved_model(spark, d, scratch, monkeypatch):
     model_dir = f"{scratch}/models"
-    J.train_league_models(spark, d, model_dir)
-
-    def failing(*args, **kwargs):
-        raise J.TrainingInputError("made-up failure for the test")
-
-    monkeypatch.setattr(J, "train_league_models", failing)
-    out = J.submission_build(spark, d, model_dir=model_dir, out_dir=f"{scratch}/sub").collect()
-    assert len(out) == J.submission_features(spark, d).count()
+    before, _ = J.train_league_models(spark, d, model_dir, num_trees=5)
+    train = J.train_league_model
+
+    def failing(spark, sides, league, *args):
+        if league == "W":
+            raise RuntimeError("made-up failure for the test")
+        return train(spark, sides, league, *args)
+
+    monkeypatch.setattr(J, "train_league_model", failing)
+    out = J.submission_build(spark, d, model_dir=model_dir, out_dir=f"{scratch}/sub")
+    assert out.count() == J.submission_features(spark, d).count()
+    saved = {lg: J.LeagueModel.load(spark, f"{model_dir}/{lg}").trained_at for lg in ("M", "W")}
+    assert saved["M"] > before["M"].trained_at and saved["W"] == before["W"].trained_at
+
+
+def test_empty_tables_are_refused(spark, d, scratch):
+    rows = MJ.training_set(spark, d)
+    with pytest.raises(MJ.FeatureTableError):
+        J.labelled_by_league(rows.limit(0))
+    rows.limit(0).write.parquet(f"{scratch}/features")
+    with pytest.raises(MJ.FeatureTableError):
+        J.stored_model_predictions(spark, d, scratch)
+
+
+def test_given_store_is_scored_without_the_tables(spark, d, scratch):
+    J.build_model_store(spark, d, scratch)
+    first = J.stored_model_predictions(spark, "/no/such/tables", scratch)
+    got = {r.ID: r.Pred for r in first.collect()}
+    assert len(got) == J.submission_features(spark, d).count() and all(0 <= p <= 1 for p in got.values())
+    some = spark.read.parquet(f"{scratch}/features").filter("League = 'W'").limit(20)
+    assert all(got[r.ID] == r.Pred for r in J.score_stored(spark, scratch, some).collect())
+    with pytest.raises(MJ.FeatureTableError):
+        J.score_stored(spark, scratch, some.drop("WinPctDiff"))
+
+
+def test_fitted_model_report_describes_the_holdout(spark, d, scratch):
+    rows = J.fitted_model_report(spark, d, scratch).collect()
+    assert len(rows) == 16
+    for model in ("standard", "quick"):
+        for lg in ("M", "W"):
+            by = {r.Class: r for r in rows if (r.League, r.Model) == (lg, model)}
+            saved = J.LeagueModel.load(spark, f"{scratch}/{model}/{lg}").metrics
+            assert by["0"].Support + by["1"].Support == by["macro avg"].Support == saved["test_rows"]
+            assert by["weighted avg"].Recall == pytest.approx(saved["accuracy"])
+            assert spark.read.parquet(f"{scratch}/{model}/{lg}/roc_curve").count() > 2
 
 
 def test_quick_prediction_laws(spark, d):
