@@ -291,7 +291,8 @@ def _forest(trees: int, depth: int | None, min_split: int, seed: int = 42) -> Ra
     return RandomForestClassifier(
         labelCol="Result", featuresCol="scaled", numTrees=trees, seed=seed,
         maxDepth=MAX_TREE_DEPTH if depth is None else depth, minInstancesPerNode=max(1, min_split // 2),
-        cacheNodeIds=True, maxMemoryInMB=FIT_MEMORY_MB)
+        cacheNodeIds=True, maxMemoryInMB=FIT_MEMORY_MB,
+        checkpointInterval=-1)  # a tree has few levels to repeat, and its rows are checkpointed
 
 
 def _grid_losses(train: DataFrame, test: DataFrame, depth: int | None, min_split: int) -> list[float]:
