@@ -261,7 +261,7 @@ def tournament_bundle_check(spark: SparkSession, data_dir: str) -> DataFrame:
         df = tables.read_table(spark, data_dir, table)
         if stage is not None:
             df = df.filter(F.col("Stage") == stage)
-        has_cols = all(c in df.columns for c in required)
+        has_cols = set(required) <= set(tables.stored_columns(spark, data_dir, table))
         parts.append(df.groupBy("League").count().select(
             "League", F.lit(name).alias("TableName"), F.col("count").alias("Rows"),
             F.lit(has_cols).alias("_cols")))
@@ -295,9 +295,10 @@ def load_tournament_bundle(spark: SparkSession, data_dir: str, league: str) -> d
     for name, (table, stage, required) in BUNDLE_TABLES.items():
         try:
             df = tables.read_table(spark, data_dir, table)
+            columns = tables.stored_columns(spark, data_dir, table)
         except Exception as exc:
             raise BundleError(f"{league}: table {name} cannot be read") from exc
-        missing = [c for c in required if c not in df.columns]
+        missing = [c for c in required if c not in columns]
         if missing:
             raise BundleError(f"{league}: table {name} lacks columns {missing}")
         df = df.filter(F.col("League") == league)

@@ -72,6 +72,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The columns that the files of a table really have; reading by schema fills in absent ones."""
+    return spark.read.parquet(table_path(data_dir, name)).columns
+
+
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "game_results")
 

@@ -72,3 +72,13 @@ def test_bundle_load_rejects_missing_league(spark):
     assert set(bundle) == {"results", "seeds"}
     with pytest.raises(J.BundleError):
         J.load_tournament_bundle(spark, d, "X")
+
+
+def test_bundle_with_seeds_lacking_a_column_fails(spark, scratch):
+    d = sf_dir("sf0.001")
+    spark.read.parquet(f"{d}/game_results.parquet").write.parquet(f"{scratch}/game_results.parquet")
+    spark.read.parquet(f"{d}/tourney_seeds.parquet").drop("TeamID").write.parquet(f"{scratch}/tourney_seeds.parquet")
+    rows = J.tournament_bundle_check(spark, scratch).collect()
+    assert {r.TableName for r in rows if not r.Ok} == {"seeds"} and not any(r.BundleOk for r in rows)
+    with pytest.raises(J.BundleError):
+        J.load_tournament_bundle(spark, scratch, "M")
