@@ -9,10 +9,14 @@ touching the texts, and the full sets decide the rest.
 Inside a band's bucket no pairs are listed.  The first round compares its
 members with one leader, the member that shares most buckets with others.
 Further rounds cut the buckets finer, each time by other low bits, and compare
-only members that are not yet in the same component as the new leaders.  A
-link can be missed only if both texts are in a large group of others, barely
-similar enough to each other and to no third text.  Texts with equal sets are
-one node from the start, so thousands of exact copies cost as much as one.
+only members that are not yet in the same component as the new leaders.
+
+Texts whose buckets still hold several components are then joined exactly.  Two
+sets that overlap enough must share one of the first shingles of both, in any
+order common to all sets, with enough shingles after it.  With rare shingles
+first, texts that only share a template fail this and are never paired.  Texts with equal
+sets are one node from the start, so thousands of exact copies cost as much as
+one.
 """
 
 from __future__ import annotations
@@ -37,6 +41,8 @@ PLAUSIBLE = 0.2
 ROUNDS = 3
 # Ways in which a further round cuts every bucket.
 DRAWS = 4
+# Counters that tell rare shingles from common ones; shingles may share one.
+COUNTERS = 1 << 18
 
 _random = np.random.default_rng(7)
 _FLIP = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)
@@ -131,6 +137,71 @@ def _with_leader(members: DataFrame, weight: F.Column) -> DataFrame:
             .select(F.col("node").alias("a"), F.col("leader.node").alias("b"), "low", F.col("leader.low").alias("leader_low")))
 
 
+def _shingle_counts(texts: DataFrame, length: int) -> np.ndarray:
+    """How many sets hold the shingles of each counter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, part in text_slices(batch, "text"):
+                sets, begin = shingles(*hash_words(part, SPACED), length)
+                for i in range(len(part)):
+                    total += np.bincount(_counter(np.unique(sets[begin[i]:begin[i + 1]])), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    found = texts.select("text").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _counter(sets: np.ndarray) -> np.ndarray:
+    return (sets % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _first_shingles(texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """(node, size, rest, shingle): the rarest shingles of every set, so many that similar sets share one.
+
+    ``rest`` counts the shingles from this one on.
+    """
+    order = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts, length))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, text in text_slices(batch, "text"):
+                sets, begin = shingles(*hash_words(text, SPACED), length)
+                first, size = [np.empty(0, np.uint64)], np.zeros(len(part), np.int64)
+                for i in range(len(part)):
+                    unique = np.unique(sets[begin[i]:begin[i + 1]])
+                    size[i] = len(unique)
+                    rare = np.argsort(order.value[_counter(unique)], kind="stable")
+                    first.append(unique[rare[:len(unique) - -(-percent * len(unique) // 100) + 1]])
+                row = np.repeat(np.arange(len(part)), [len(x) for x in first[1:]])
+                rest = np.concatenate([n - np.arange(len(x)) for n, x in zip(size, first[1:])])
+                yield pa.RecordBatch.from_arrays([part.column("node").take(pa.array(row)), pa.array(size[row]), pa.array(rest),
+                                                  pa.array(np.concatenate(first).view(np.int64))], ["node", "size", "rest", "shingle"])
+
+    return texts.select("node", "text").mapInArrow(run, "node long, size long, rest long, shingle long")
+
+
+def _unlinked_pairs(texts: DataFrame, components: DataFrame, length: int, percent: int) -> DataFrame:
+    """All pairs (a, b) of different components that can be similar enough.
+
+    ``components`` has ``node``, ``component`` and the packed low bits ``low``.
+    """
+    first = _first_shingles(texts, length, percent).join(components.select("node", "component"), "node")
+    several = first.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least <> most")
+    first = stored(first.join(several.select("shingle"), "shingle"), "first-shingles")
+    a, b = (first.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "rest", "component"))) for side in "ab")
+    pairs = a.join(b, "shingle").filter(
+        (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+        & ((100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("size_a") + F.col("size_b")))).select(
+        F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    lows = components.select("node", "low")
+    return (pairs.join(lows.toDF("a", "low_a"), "a").join(lows.toDF("b", "low_b"), "b")
+            .filter(estimated_similarity("low_a", "low_b") >= percent / 100 - PLAUSIBLE).select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose shingle sets overlap by ``percent`` of their union or more.
@@ -164,6 +235,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     company = buckets.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("company"))
     grouped = stored(buckets.join(company.join(lows, "node"), "node"), "grouped")
     texts = members.select("node", "text")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return stored(_confirmed(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"), shingle, percent), "links")
+
     links = labels = None
     for turn in range(ROUNDS):
         if labels is None:
@@ -174,11 +249,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        .withColumn("draw", F.explode(F.sequence(F.lit(turn * DRAWS), F.lit(turn * DRAWS + DRAWS - 1)))))
         likely = (_with_leader(current.withColumn("group", group), weight)
                   .filter(estimated_similarity("low", "leader_low") >= percent / 100 - PLAUSIBLE).select("a", "b").distinct())
-        found = stored(_confirmed(likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"),
-                                  shingle, percent), "links")
+        found = confirmed(likely)
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links)
 
+    current = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = current.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least <> most")
+    open_nodes = stored(current.join(several.select("bucket"), "bucket").select("node", "component").distinct().join(lows, "node"), "open")
+    links = links.unionByName(confirmed(_unlinked_pairs(texts.join(open_nodes.select("node"), "node"), open_nodes, shingle, percent)))
+    labels = connected_components(links)
+
     labelled = signed.join(labels, "node", "left").select(
         "doc_id", "row_key", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("component"))

@@ -53,6 +53,21 @@ def test_same_groups_as_all_pairs(spark):
         assert all(r.n_shingles == len(shingle_set(docs[r.doc_id][1], k)) for r in rows)
 
 
+def test_links_inside_a_large_group_of_less_similar_texts(spark):
+    """All texts are 78% alike; those of a pair share one more word, which makes it just over 80%."""
+    docs = []
+    for i in range(900):
+        words = [f"w{j}" for j in range(400)]
+        for n, at in enumerate(range(10, 400, 33)):
+            words[at] = f"x{i}.{n}"
+        if i < 120:
+            words[10] = f"pair{i // 2}"
+        docs.append((i, " ".join(words)))
+    assert smallest_ids(docs[:4], 4, 80) == {0: 0, 1: 0, 2: 2, 3: 2}
+    rows = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string").repartition(4), shingle=4).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 if i < 120 else i for i, _ in docs}
+
+
 def test_one_row_of_each_group_stays(spark):
     long = " ".join(f"w{i}" for i in range(50))
     rows = [(3, long, "x"), (2, long, "y"), (2, long, "y"), (None, long, "z"), (5, None, "n"), (6, "", "n"), (7, "other words here", "x")]
