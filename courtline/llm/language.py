@@ -42,22 +42,19 @@ def _letters(text: str) -> bytes:
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", dictionary_bytes: int = 65536,
-                    excerpt_chars: int = 400, min_share: float = 0.001) -> list[Language]:
+                    excerpt_chars: int = 400) -> list[Language]:
     """Learn a dictionary for each language label of ``labelled``.
 
-    Labels on fewer than ``min_share`` of the labelled texts are ignored, so
-    there are at most ``1 / min_share`` languages.  Each language is learned
-    from a bounded sample: excerpts of ``excerpt_chars`` from texts picked by
+    Every label is learned, however rare, each from a bounded sample: excerpts of ``excerpt_chars`` from texts picked by
     their hash, up to ``dictionary_bytes``.  Rows without text or label teach
     nothing; copies of a text count once in the sample.
     """
     rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").cast("string").alias("lang")).filter(
         "text IS NOT NULL AND lang IS NOT NULL")
-    counts = rows.groupBy("lang").count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    counts = {r["lang"]: r["count"] for r in counts.filter(F.col("count") >= min_share * total).collect()}
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return []
+    total = sum(counts.values())
     wanted = 2 * dictionary_bytes / excerpt_chars
     chance = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, wanted / n))])
     pick = F.xxhash64("text")

@@ -28,6 +28,17 @@ def test_held_out_accuracy(spark):
     assert sum(r.accepted for r in rows.values()) >= 297 and all(0 <= r.score <= 1 for r in rows.values())
 
 
+def test_rare_language_is_learned(spark):
+    schema = "doc_id long, text string, lang string"
+    common = [(i, text, lang) for i, text, lang in texts(1, 6000) if lang != "fr"]
+    rare = [x for x in texts(3, 20) if x[2] == "fr"][:3]
+    learned = learn_languages(spark.createDataFrame(common + rare, schema))
+    assert [x.name for x in learned] == ["de", "en", "fr"] and learned[2].share < 0.001
+    asked = [x for x in texts(4, 60) if x[2] == "fr"]
+    found = identify_language(spark.createDataFrame(asked, schema), learned, ["doc_id"]).select("found.lang").collect()
+    assert {r.lang for r in found} == {"fr"}
+
+
 def test_texts_without_evidence(spark):
     learned = learn_languages(spark.createDataFrame(texts(1, 200), "doc_id long, text string, lang string"))
     asked = spark.createDataFrame([(1, None), (2, ""), (3, "12 ... ½ _"), (4, "der " * 100_000)], "doc_id long, text string")
