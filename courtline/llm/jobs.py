@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import byte_pairs, decontamination, language, language_model, licences, near_duplicates, sharding, url_policy
-from courtline.llm import vector_search, warc
+from courtline.llm import byte_pairs, decontamination, language, language_model, licences, near_duplicates, quality_rules
+from courtline.llm import ranked_search, sharding, token_alignment, url_policy, vector_search, warc
 from courtline.llm.frames import stored
 from courtline.session import checkpoint_root
 
@@ -102,3 +102,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     learned = language.learn_languages(docs.filter("NOT coalesce(held_out, false)"))
     return language.identify_language(docs, learned, ["doc_id", "held_out"]).select(
         "doc.*", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how a byte-level and a piece tokenizer's tokens lie over each other."""
+    byte_level, pieces = (token_alignment.read_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
+                          for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found = token_alignment.align_tokens(_table(spark, data_dir, "documents"), byte_level, pieces, ["doc_id"])
+    return found.select("doc.doc_id", *found.columns[1:])
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document, the rules that it breaks, and whether to keep it."""
+    found = quality_rules.judge_quality(_table(spark, data_dir, "documents"), ["doc_id"])
+    return found.select("doc.doc_id", "found.n_words", "found.word_chars", "found.n_symbols", "found.n_dup_lines", "found.n_repeat_words",
+                        "base_failed", "kept", "broken")
