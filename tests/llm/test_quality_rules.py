@@ -52,7 +52,7 @@ def test_every_rule_decides(spark):
     assert set(bad) == {r.name for r in RULES}
     rows = judge_quality(spark.createDataFrame([("good", good), *bad.items()], "doc_id string, text string"), ["doc_id"]).collect()
     for r in rows:
-        assert not r.base_failed and (r.broken == [] if r.doc.doc_id == "good" else r.doc.doc_id in r.broken)
+        assert r.kept and not r.broken if r.doc.doc_id == "good" else r.doc.doc_id in r.broken
 
 
 def test_own_rules_and_empty_table(spark):

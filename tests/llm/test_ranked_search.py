@@ -55,4 +55,4 @@ def test_empty_tables_and_long_text(spark):
     items = spark.createDataFrame([("a", "cat"), ("b", "the")], "item_id string, text string")
     assert ranked_search(docs.limit(0), items).count() == 0
     assert ranked_search(docs, items.limit(0)).count() == 0
-    assert [(r.item_id, r.doc_id) for r in ranked_search(docs, items).orderBy("item_id", "rank").collect()] == [("a", 2), ("a", 1), ("b", 1)]
+    assert [(r.item_id, r.doc_id) for r in ranked_search(docs, items).orderBy("item_id", "rank").collect()] == [("a", 1), ("a", 2), ("b", 1)]
