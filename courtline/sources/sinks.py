@@ -8,9 +8,12 @@ parallel; a single file is produced only on request.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from courtline.session import checkpoint_root
 from courtline.sources.csv_results import read_csv_by_name
 
 FEATURES_SCHEMA = T.StructType([
@@ -46,3 +49,15 @@ def write_feature_tables(features: DataFrame, rejected: DataFrame, out_dir: str)
 def read_feature_tables(spark: SparkSession, out_dir: str) -> DataFrame:
     """The written feature tables, typed by column name (League from the folder)."""
     return read_csv_by_name(spark, f"{out_dir}/features", FEATURES_SCHEMA)
+
+
+def kept_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    Steps that repeat many times so start from a table that survives lost
+    executors, with a short plan and a known size.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

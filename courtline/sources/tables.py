@@ -54,12 +54,20 @@ SEASONS_SCHEMA = T.StructType([
     T.StructField("RegionZ", T.StringType()),
 ])
 
+CONFERENCES_SCHEMA = T.StructType([
+    T.StructField("TeamID", T.LongType()),
+    T.StructField("League", T.StringType()),
+    T.StructField("Season", T.IntegerType()),
+    T.StructField("Conference", T.StringType()),
+])
+
 SCHEMAS = {
     "game_results": GAME_RESULTS_SCHEMA,
     "teams": TEAMS_SCHEMA,
     "tourney_seeds": SEEDS_SCHEMA,
     "matchup_requests": REQUESTS_SCHEMA,
     "seasons": SEASONS_SCHEMA,
+    "team_conferences": CONFERENCES_SCHEMA,
 }
 
 
@@ -95,3 +103,7 @@ def matchup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "seasons")
+
+
+def team_conferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "team_conferences")

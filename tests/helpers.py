@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("game_results", "teams", "tourney_seeds", "matchup_requests", "seasons")
+TABLES = ("game_results", "teams", "tourney_seeds", "matchup_requests", "seasons", "team_conferences")
 
 
 def data_root() -> str:
