@@ -1,15 +1,15 @@
-"""Structured Streaming maintenance of the clean games and the tables built on it.
-
-Result rows arrive as files.  Each micro-batch is upserted into the clean games
-store by GameSeq (latest LoadedAt wins, see :mod:`courtline.sources.results_store`),
-then the derived tables are recomputed for the League/Season partitions the
-batch touched.  Corrections replace earlier versions and late rows count in
-their own season however late they arrive; no row is dropped for lateness, so
-there is no watermark.
-
-The stream checkpoint records which files each micro-batch read.  After a
-restart Spark replays an uncommitted batch; the upsert is idempotent, so a
-replay never double counts.
+"""Tables kept current while game results stream in.
+
+Result rows arrive as files.  Of every micro-batch, the games with a newer
+version than any before are compared with the version that they replace: what
+the old one had added is taken off and the new one is added.  Only the teams or
+dates of changed games are touched, however late a row arrives, and a batch
+costs as much as it brings; no row is dropped for lateness, so there is no
+watermark.
+
+Every micro-batch writes a folder of its own with its versions and one with its
+changes, and reads only the folders before.  After a restart Spark replays an
+uncommitted batch, which replaces its own folders, so nothing counts twice.
 """
 
 from __future__ import annotations
@@ -20,86 +20,103 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import stats as S
-from courtline.sources import results_store as R
+from courtline.operators.games import latest_versions, valid_game
 from courtline.sources.tables import GAME_RESULTS_SCHEMA
 
 log = logging.getLogger(__name__)
 
-PARTITIONS = ["League", "Season"]
+VERSION_COLUMNS = ["GameSeq", "LoadedAt", "League", "Stage", "Season", "DayNum", "WTeamID", "WScore", "LTeamID", "LScore"]
+VERSION_SCHEMA = ", ".join(f"{c} {GAME_RESULTS_SCHEMA[c].dataType.simpleString()}" for c in VERSION_COLUMNS) + ", epoch long, block long"
+# Versions are stored by ranges of so many games; a batch reads only the ranges that it has games in.
+BLOCK_GAMES = 1 << 20
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(path))
+def _changed(new: DataFrame, versions: str, epoch: int) -> DataFrame:
+    """The rows of ``new`` that are the first or a later version of their game, with the one before as ``old``."""
+    spark = new.sparkSession
+    if epoch:
+        blocks = [r[0] for r in new.select("block").distinct().collect()]
+        stored = spark.read.schema(VERSION_SCHEMA).parquet(versions).filter((F.col("epoch") < epoch) & F.col("block").isin(blocks))
+    else:
+        stored = spark.createDataFrame([], VERSION_SCHEMA)
+    before = latest_versions(stored.join(new.select("GameSeq"), "GameSeq", "left_semi"))
+    return (new.join(before.select("GameSeq", F.struct(*VERSION_COLUMNS).alias("old")), "GameSeq", "left")
+            .filter(F.col("old").isNull() | (F.col("LoadedAt") > F.col("old.LoadedAt"))))
 
 
-def standings(games: DataFrame) -> DataFrame:
-    """Regular-season standings per team-season from clean games."""
-    return S.team_season_stats(games.filter(F.col("Stage") == "regular"))
+def run_changes_stream(spark: SparkSession, source_dir: str, state_dir: str, changes: Callable[[DataFrame], DataFrame],
+                       files_per_batch: int = 1) -> str:
+    """Process every file now in ``source_dir`` as micro-batches, then stop; returns the folder of changes.
 
-
-def daily_results(games: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Games, points and mean margin per league and game date (DayZero + DayNum)."""
-    day_zero = seasons.select("League", "Season", "DayZero").dropDuplicates(PARTITIONS)
-    dated = games.join(F.broadcast(day_zero), PARTITIONS, "inner").withColumn(
-        "GameDate", F.date_add(F.col("DayZero"), F.col("DayNum")))
-    return dated.groupBy("League", "Season", "GameDate").agg(
-        F.count(F.lit(1)).alias("Games"),
-        F.sum(F.col("WScore") + F.col("LScore")).cast("bigint").alias("Points"),
-        F.avg(F.col("WScore") - F.col("LScore")).alias("AvgMargin"))
-
-
-def run_results_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                       derive: Callable[[DataFrame], DataFrame], files_per_batch: int = 1) -> None:
-    """Process every file now in ``source_dir`` as micro-batches, then stop.
-
-    ``derive`` maps the clean games of the touched partitions to the derived
-    table, which is written partitioned by League and Season under
-    ``state_dir/derived``.  Running again later picks up only new files.
+    ``changes`` gets valid games with ``Sign``, 1 for those that now count and
+    -1 for those that no longer do, and returns sums by key.  The sums over all
+    batches are the current table.  Running again picks up only new files.
     """
-    store, staging, derived = f"{state_dir}/games", f"{state_dir}/_staging", f"{state_dir}/derived"
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        touched = R.merge_batch(spark, batch, store, staging)
-        if not touched:
-            return
-        keys = spark.createDataFrame(touched, "League string, Season int")
-        games = R.read_store(spark, store).join(F.broadcast(keys), PARTITIONS, "left_semi")
-        _write_partitions(R.with_emptied(derive(games), keys), derived)
-        log.info("micro-batch %d refreshed %d league-seasons", epoch_id, len(touched))
+    versions, out = f"{state_dir}/versions", f"{state_dir}/changes"
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        new = latest_versions(batch.select(*VERSION_COLUMNS)).withColumn("block", F.floor(F.col("GameSeq") / BLOCK_GAMES)).persist()
+        try:
+            changed = _changed(new, versions, epoch).persist()
+            changed.drop("old").write.mode("overwrite").partitionBy("block").parquet(f"{versions}/epoch={epoch}")
+            now = F.struct(*VERSION_COLUMNS, F.lit(1).alias("Sign"))
+            then = F.struct(*[F.col(f"old.{c}").alias(c) for c in VERSION_COLUMNS], F.lit(-1).alias("Sign"))
+            games = changed.select(F.inline(F.array(now, then))).filter(valid_game())
+            changes(games).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+            changed.unpersist()
+        finally:
+            new.unpersist()
+        log.info("applied micro-batch %d", epoch)
 
     stream = (spark.readStream.schema(GAME_RESULTS_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    query = (stream.writeStream.foreachBatch(upsert)
+    query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    return out
 
 
-STANDINGS_SCHEMA = ("TeamID bigint, Wins bigint, Losses bigint, GamesPlayed bigint, WinPct double, "
-                    "AvgPointsScored double, AvgPointsAllowed double, PointDiff double, "
-                    "League string, Season int")
+def _signed(**values: str | int) -> list:
+    return [F.sum(F.col("Sign") * (F.col(v) if isinstance(v, str) else v)).alias(name) for name, v in values.items()]
+
+
+def standings_changes(games: DataFrame) -> DataFrame:
+    """What signed games add to every team-season's regular-season totals."""
+    side = lambda own, other, won: F.struct(F.col(f"{own}TeamID").alias("TeamID"), F.lit(won).alias("won"), F.col(f"{own}Score").alias("own"),
+                                            F.col(f"{other}Score").alias("other"))
+    sides = games.filter("Stage = 'regular'").select("League", "Season", "Sign", F.inline(F.array(side("W", "L", 1), side("L", "W", 0))))
+    return sides.groupBy("League", "Season", "TeamID").agg(*_signed(Games=1, Wins="won", Scored="own", Allowed="other"))
+
+
+STANDINGS_CHANGES = "League string, Season int, TeamID long, Games long, Wins long, Scored long, Allowed long"
 
 
 def streaming_standings(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
     """Standings kept current as result files stream in; returns the standings table."""
-    run_results_stream(spark, source_dir, state_dir, standings)
-    return spark.read.schema(STANDINGS_SCHEMA).parquet(f"{state_dir}/derived").select(
-        "League", "Season", "TeamID", "Wins", "Losses", "GamesPlayed", "WinPct",
-        "AvgPointsScored", "AvgPointsAllowed", "PointDiff").filter("TeamID IS NOT NULL")
+    changes = spark.read.schema(STANDINGS_CHANGES).parquet(run_changes_stream(spark, source_dir, state_dir, standings_changes))
+    n = F.col("GamesPlayed")
+    total = changes.groupBy("League", "Season", "TeamID").agg(
+        F.sum("Wins").alias("Wins"), F.sum("Games").alias("GamesPlayed"), F.sum("Scored").alias("s"), F.sum("Allowed").alias("a")).filter(n > 0)
+    return total.select("League", "Season", "TeamID", "Wins", (n - F.col("Wins")).alias("Losses"), "GamesPlayed", (F.col("Wins") / n).alias("WinPct"),
+                        (F.col("s") / n).alias("AvgPointsScored"), (F.col("a") / n).alias("AvgPointsAllowed"),
+                        (F.col("s") / n - F.col("a") / n).alias("PointDiff"))
 
 
-DAILY_SCHEMA = "GameDate date, Games bigint, Points bigint, AvgMargin double, League string, Season int"
+def daily_changes(games: DataFrame, seasons: DataFrame) -> DataFrame:
+    """What signed games add to every league's totals by game date (DayZero + DayNum)."""
+    day_zero = seasons.select("League", "Season", "DayZero").dropDuplicates(["League", "Season"])  # one row a season
+    dated = games.join(F.broadcast(day_zero), ["League", "Season"]).withColumns({
+        "GameDate": F.date_add(F.col("DayZero"), F.col("DayNum")), "points": F.col("WScore") + F.col("LScore"), "margin": F.col("WScore") - F.col("LScore")})
+    return dated.groupBy("League", "GameDate").agg(*_signed(Games=1, Points="points", Margin="margin"))
 
 
-def streaming_daily_results(spark: SparkSession, source_dir: str, seasons: DataFrame,
-                            state_dir: str) -> DataFrame:
+def streaming_daily_results(spark: SparkSession, source_dir: str, seasons: DataFrame, state_dir: str) -> DataFrame:
     """Per league and game date, games and points as result files stream in."""
-    run_results_stream(spark, source_dir, state_dir, lambda g: daily_results(g, seasons))
-    return spark.read.schema(DAILY_SCHEMA).parquet(f"{state_dir}/derived").select(
-        "League", "GameDate", "Games", "Points", "AvgMargin").filter("GameDate IS NOT NULL")
-
+    out = run_changes_stream(spark, source_dir, state_dir, lambda games: daily_changes(games, seasons))
+    total = spark.read.schema("League string, GameDate date, Games long, Points long, Margin long").parquet(out).groupBy("League", "GameDate").agg(
+        *[F.sum(c).alias(c) for c in ("Games", "Points", "Margin")]).filter("Games > 0")
+    return total.select("League", "GameDate", "Games", "Points", (F.col("Margin") / F.col("Games")).alias("AvgMargin"))
 
 
 # Reference results over the whole feed, in DuckDB SQL over views named after

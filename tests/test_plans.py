@@ -39,3 +39,7 @@ def test_latest_version_drops_repeats_before_the_shuffle(spark):
     from courtline.sources import tables
     plan = _plan(latest_versions(tables.game_results(spark, sf_dir("sf0.001"))))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_positions_need_no_window(spark):
+    assert "Window" not in _plan(season_jobs.chronological_sort(spark, sf_dir("sf0.001")))

@@ -203,3 +203,17 @@ def test_streaming_restart_does_not_double_count(spark, scratch):
     S.streaming_daily_results(spark, f"{scratch}/landing", tables.seasons(spark, d), state)
     out = S.streaming_daily_results(spark, f"{scratch}/landing", tables.seasons(spark, d), state)
     assert_same(out, d, S.STREAMING_DAILY_RESULTS_SQL)
+
+
+def test_replayed_and_late_batches_change_only_their_teams(spark, scratch):
+    """Made-up feed: a correction, an older version that arrives late, and a game corrected into an invalid one."""
+    row = lambda seq, loaded, w, ws, l, ls: (seq, "M", "regular", 2000, 5, w, ws, l, ls, "H", 0, dt.datetime(2000, 1, loaded))
+    batches = [[row(1, 2, 10, 70, 11, 60), row(2, 2, 10, 80, 12, 70)], [row(1, 3, 10, 75, 11, 60)], [row(1, 1, 10, 99, 11, 1), row(2, 4, 10, 0, 12, 70)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, tables.GAME_RESULTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        out = S.streaming_standings(spark, f"{scratch}/landing", f"{scratch}/state")
+        found = {r.TeamID: (r.Wins, r.Losses, r.AvgPointsScored) for r in out.collect()}
+        assert found == [{10: (2, 0, 75.0), 11: (0, 1, 60.0), 12: (0, 1, 70.0)}, {10: (2, 0, 77.5), 11: (0, 1, 60.0), 12: (0, 1, 70.0)},
+                         {10: (1, 0, 75.0), 11: (0, 1, 60.0)}][i]
+    written = [spark.read.parquet(f"{scratch}/state/changes/epoch={i}").count() for i in range(3)]
+    assert written == [3, 2, 2]
