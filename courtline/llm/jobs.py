@@ -92,8 +92,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to their shards and report where each one lies."""
     path = f"{checkpoint_root(spark)}/shards-{spark.sql('SELECT uuid()').first()[0]}"
-    sharding.write_shards(_table(spark, data_dir, "documents"), path, ["doc_id"], SHARDS)
-    return spark.read.parquet(path).select("doc_id", "shard", F.octet_length("text").cast("long").alias("n_bytes"))
+    written = sharding.write_shards(_table(spark, data_dir, "documents"), path, ["doc_id"], SHARDS)
+    return written.select("row.doc_id", "shard", F.octet_length("row.text").cast("long").alias("n_bytes"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,22 +41,24 @@ def _lookup(spark: SparkSession, shards: list[str], slots: int) -> DataFrame:
 
 
 def place_rows(rows: DataFrame, keys: list[str], shards: list[str], slots: int = SLOTS) -> DataFrame:
-    """``rows`` with the column ``shard``; equal keys share a shard.
+    """``row`` (a struct of all columns, so that no name can clash) and its ``shard``; equal keys share a shard.
 
     The table has a fixed number of slots and is broadcast; rows do not move.
     Null keys are a value like any other.
     """
     slot = F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(slots)).cast("int")
     packed = rows.select(F.struct("*").alias("row"), slot.alias("slot"))
-    return packed.join(F.broadcast(_lookup(rows.sparkSession, shards, slots)), "slot").select("row.*", "shard")
+    return packed.join(F.broadcast(_lookup(rows.sparkSession, shards, slots)), "slot").select("row", "shard")
 
 
-def write_shards(rows: DataFrame, path: str, keys: list[str], shards: list[str], pieces: int = 64) -> None:
-    """Write ``rows`` as Parquet, one folder ``shard=NAME`` per shard.
+def write_shards(rows: DataFrame, path: str, keys: list[str], shards: list[str]) -> DataFrame:
+    """Write ``rows`` as Parquet, one folder ``shard=NAME`` per shard, and return them as ``place_rows`` does.
 
-    A shard is dealt out in ``pieces`` by the hash of all columns, so that
-    neither a large shard nor a key with many rows waits for one task.
+    Spark splits and joins the shards' rows into pieces of its advisory
+    partition size while it runs, so neither a large shard nor a key with many
+    rows waits for one task, whatever the size of the table.  An empty table
+    gives no folders and no rows.
     """
     placed = place_rows(rows, keys, shards)
-    piece = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]), F.lit(pieces))
-    placed.repartition("shard", piece).write.partitionBy("shard").parquet(path)
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    return rows.sparkSession.read.schema(placed.schema).parquet(path)

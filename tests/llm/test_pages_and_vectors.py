@@ -77,11 +77,12 @@ def test_shards_are_even_stable_and_complete(spark, scratch):
     assert max(Counter(before).values()) - min(Counter(before).values()) <= 1
     assert sum(a != b for a, b in zip(before, after)) < 1009 * 0.35
     rows = [(i % 50 or None, f"t{i}", "mine") for i in range(500)]
-    table = spark.createDataFrame(rows, "doc_id long, text string, slot string")
+    table = spark.createDataFrame(rows, "doc_id long, text string, shard string")
     placed = place_rows(table, ["doc_id"], names).collect()
-    assert len({(r.doc_id, r.shard) for r in placed}) == 50
-    write_shards(table, f"{scratch}/shards", ["doc_id"], names)
-    assert sorted(map(str, spark.read.parquet(f"{scratch}/shards").collect())) == sorted(map(str, placed))
+    assert len({(r.row.doc_id, r.shard) for r in placed}) == 50 and all(r.row.shard == "mine" for r in placed)
+    written = write_shards(table, f"{scratch}/shards", ["doc_id"], names)
+    assert sorted(map(str, written.collect())) == sorted(map(str, placed))
+    assert write_shards(table.limit(0), f"{scratch}/none", ["doc_id"], names).count() == 0
 
 
 def test_licence_notices(spark):
