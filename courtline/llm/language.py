@@ -4,7 +4,11 @@ Each language is a zstandard dictionary of raw text.  A text is compressed
 with every dictionary, in short blocks so that it is judged by its language's
 words and not by its own repetitions; the language with the smallest result
 wins.  Sizes are code lengths, so with the languages' shares they also give
-each language's probability; without a clear winner the text is rejected.
+each language's probability.
+
+A text is rejected if the winner's margin is narrow for the size of the text, as
+it is in languages that were not learned and in random letters, or if its blocks
+would be clearly smaller with a language each, as in mixed texts.
 """
 
 from __future__ import annotations
@@ -22,6 +26,9 @@ from courtline.llm.frames import annotate
 
 UNDETERMINED = "und"
 BLOCK_BYTES = 512
+# Shares of the compressed size.  Of 1,900 held-out texts, 12 in 1,000 fall short, most of them mixed or of repeated words;
+# of those in a language left out, 98 in 100 do.
+LEAST_MARGIN, MOST_MIXED = 0.08, 0.02
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _PARAMETERS = dict(strategy=zstd.STRATEGY_LAZY2, min_match=4, search_log=4, window_log=17, hash_log=15, chain_log=15,
                    write_content_size=0, write_checksum=0, write_dict_id=0)
@@ -78,39 +85,46 @@ def _compressor(dictionary: bytes) -> zstd.ZstdCompressor:
     return zstd.ZstdCompressor(dict_data=shared, compression_params=parameters)
 
 
-def _classify(languages: list[Language], min_probability: float):
+def _classify(languages: list[Language], least_margin: float, most_mixed: float):
     coders = [_compressor(x.dictionary) for x in languages]
     prior = np.log2([x.share for x in languages])
 
     def compute(texts: pa.Array) -> pa.StructArray:
-        names, scores = [], []
+        names, scores, sure = [], [], []
         for text in texts.to_pylist():
             letters = _letters(text)
             if not coders or not any(map(str.isalpha, letters.decode())):
                 names.append(UNDETERMINED)
                 scores.append(0.0)
+                sure.append(False)
                 continue
             blocks = [letters[i:i + BLOCK_BYTES] for i in range(0, len(letters), BLOCK_BYTES)]
-            bits = prior - [8 * sum(len(c.compress(b)) for b in blocks) for c in coders]
+            sizes = np.array([[len(c.compress(b)) for b in blocks] for c in coders])
+            total = sizes.sum(axis=1)
+            bits = prior - 8 * total
             best = int(np.argmax(bits))
             names.append(languages[best].name)
             scores.append(float(1 / np.exp2(np.maximum(bits - bits[best], -1000)).sum()))
-        sure = [n != UNDETERMINED and s >= min_probability for n, s in zip(names, scores)]
+            others = np.delete(total, best)
+            sure.append(bool((others >= (1 + least_margin) * total[best]).all()
+                             and total[best] - sizes.min(axis=0).sum() <= most_mixed * total[best]))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(sure, pa.bool_())],
                                           ["lang", "score", "accepted"])
     return compute
 
 
 def identify_language(docs: DataFrame, languages: list[Language], keep: list[str], text: str = "text",
-                      min_probability: float = 0.5) -> DataFrame:
+                      least_margin: float = LEAST_MARGIN, most_mixed: float = MOST_MIXED) -> DataFrame:
     """The language of every text.
 
     Returns ``doc`` (a struct of the ``keep`` columns) and ``found``: ``lang``,
-    ``score`` (the language's probability) and ``accepted``, false where the
-    margin is so narrow that the language is less likely than
-    ``min_probability``.  A text that is null or has no letter, and any text if
-    no language was learned, is ``und`` with score 0 and is not accepted.  Equal
-    sizes go to the language with more labelled texts.
+    ``score`` (the language's probability) and ``accepted``.  A text is accepted
+    if every other language makes it larger by ``least_margin`` of its size or
+    more, and choosing a language for each of its blocks saves no more than
+    ``most_mixed``.  A text that is null or has no letter, and any text if no
+    language was learned, is ``und`` with score 0 and is not accepted.  Equal
+    sizes go to the language with more labelled texts.  If a single language was
+    learned, every text with letters is accepted.
     """
-    return annotate(docs, text, keep, lambda: _classify(languages, min_probability),
+    return annotate(docs, text, keep, lambda: _classify(languages, least_margin, most_mixed),
                     "lang string, score double, accepted boolean")

@@ -39,9 +39,23 @@ def test_rare_language_is_learned(spark):
     assert {r.lang for r in found} == {"fr"}
 
 
+def test_narrow_margins_are_rejected(spark):
+    """Texts of two languages, of random letters and in a language that was not learned."""
+    schema, rng = "doc_id long, text string, lang string", random.Random(5)
+    known = [x for x in texts(1, 400) if x[2] != "fr"]
+    learned = learn_languages(spark.createDataFrame(known, schema))
+    part = lambda lang, n: " ".join(rng.choices(WORDS[lang], k=n))
+    asked = {"clean": [part(rng.choice(["en", "de"]), 150) for _ in range(60)], "mixed": [f"{part('en', 300)} {part('de', 300)}" for _ in range(40)],
+             "random": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=600)) for _ in range(40)], "unknown": [part("fr", 150) for _ in range(40)]}
+    rows = [(i, text, kind) for kind, some in asked.items() for i, text in enumerate(some)]
+    found = identify_language(spark.createDataFrame(rows, schema), learned, ["lang"]).collect()
+    accepted = {kind: sum(r.found.accepted for r in found if r.doc.lang == kind) for kind in asked}
+    assert accepted["clean"] >= 59 and accepted["mixed"] == accepted["random"] == 0 and accepted["unknown"] <= 2
+
+
 def test_texts_without_evidence(spark):
     learned = learn_languages(spark.createDataFrame(texts(1, 200), "doc_id long, text string, lang string"))
-    asked = spark.createDataFrame([(1, None), (2, ""), (3, "12 ... ½ _"), (4, "der " * 100_000)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, None), (2, ""), (3, "12 ... ½ _"), (4, "der die und das nicht von sie ist " * 20_000)], "doc_id long, text string")
     rows = {r.doc.doc_id: r.found for r in identify_language(asked, learned, ["doc_id"]).collect()}
     assert [rows[i].lang for i in (1, 2, 3, 4)] == ["und", "und", "und", "de"]
     assert [rows[i].accepted for i in (1, 2, 3, 4)] == [False, False, False, True]
