@@ -77,10 +77,9 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model of nine tenths of them."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text", (_bucket(10) == 0).alias("held_out"))
-    model = language_model.train_language_model(docs.filter("NOT coalesce(held_out, false)"))
-    return language_model.score_texts(docs, model, ["doc_id", "held_out"]).select(
-        "doc.*", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", _bucket(10) == 0)
+    return language_model.score_texts(docs, ~F.col("held_out"), ["doc_id", "held_out"]).select(
+        "doc.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,41 @@
-"""Language-model scores from a weighted backoff automaton.
-
-Words are counted over all training texts.  Sequences of two and three common
-words that make up at least ``min_share`` of all tokens become states: each
-has arcs for the words seen after it, weighted by their discounted
-probability, and a failure arc to the state of its last word, weighted by the
-probability left over.  A text is scored in one pass from left to right that
-carries the state and adds up the log-probabilities.
-
-The automaton and the table of words it shares with the tasks hold only what
-makes up a fixed share of the tokens, so their size is bounded however large
-the corpus is.  Counts of the rarer words stay in a distributed table and are
-joined to the texts that use them.
+"""Language-model scores from a weighted backoff automaton over all n-grams.
+
+States are the runs of up to two words that occur in the training texts.  A
+state has an arc for every word seen after it, weighted by a smoothed
+probability, and a failure arc to the state without its first word, weighted by
+the share that smoothing leaves to unseen words.  A text is scored in one pass
+from left to right that carries the state and adds up log-probabilities.
+
+The whole automaton is as large as the corpus, so no task holds it.  Texts are
+taken in chunks, and each chunk gets just the counts of its own n-grams.  These
+travel as sorted blocks of 64-bit hashes: one exchange adds up the counts of
+every n-gram over all chunks, and a second brings the sums back to the chunks.
+No n-gram is left out, however rare.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from courtline.llm.frames import annotate, stored, text_slices
-from courtline.llm.words import SPACED, hash_words
+from courtline.llm.frames import text_slices
+from courtline.llm.words import SPACED, hash_words, runs
 
 END = np.uint64(0x5E17D0E5)  # the token after the last word of a text
 EXTRA = 0.1  # added to every word's count
-DISCOUNT = 0.5  # taken off the count of every longer sequence
-CODE_BITS = 20
+ORDER = 3  # words in the longest n-grams
+# A state seen n times gives PRIOR / (n + PRIOR) of its probability to the shorter state.
+PRIOR = 2.0
+# Text of a chunk, and of the n-grams that one task adds up.
+CHUNK_BYTES = 12 << 20
+SHARE_BYTES = 16 << 20
+MIN_SHARES = 64
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,189 +44,164 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, first[1:], END), first + np.arange(len(first))
 
 
-def _counted(texts: DataFrame, keys) -> DataFrame:
-    """(key, n): how often each value of ``keys(texts)`` occurs."""
+def _word_counts(texts: DataFrame) -> tuple[int, int]:
+    """(tokens, distinct tokens) of all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in text_slices(batch, "text"):
-                key, n = np.unique(keys(part), return_counts=True)
+                key, n = np.unique(_tokens(part)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    return tokens, words
 
 
-@dataclass
-class Automaton:
-    """Arcs by state * width + word; state 0 has read nothing, state w + 1 the common word w."""
+def _grams(stream: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per length, the n-grams of all texts: (place of the last token, hash)."""
+    into_text = np.arange(len(stream)) - np.repeat(first[:-1], np.diff(first))
+    return [((at := np.flatnonzero(into_text >= n - 1)), runs(stream, n)[at - (n - 1)]) for n in range(1, ORDER + 1)]
 
-    width: int
-    arcs: dict[int, tuple[float, int]]
-    failure: list[tuple[float, int]]
 
-    def score(self, codes: list[int], alone: list[float]) -> float:
-        """Log10-probability of a text of word codes; ``alone`` are the words' own log-probabilities.
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers by planes of equal bytes, which compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
-        Codes of ``width`` and more stand for words without arcs.
-        """
-        arcs, failure, width, state, total = self.arcs, self.failure, self.width, 0, 0.0
-        for code, own in zip(codes, alone):
-            while state:
-                arc = arcs.get(state * width + code) if code < width else None
-                if arc is not None:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                weight, state = failure[state]
-                total += weight
-            else:
-                total += own
-                state = code + 1 if code < width else 0
-        return total
 
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
-def _left_over(arcs: dict[int, float], shorter: dict[int, float]) -> float:
-    """Factor that spreads the probability without arcs over all other words."""
-    return max(1e-9, 1 - sum(arcs.values())) / max(1e-9, 1 - sum(shorter[w] for w in arcs))
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """All rows in tables of about ``CHUNK_BYTES`` of text; a longer text is still taken whole."""
+    parts, size = [], 0
+    for batch in batches:
+        for part, texts in text_slices(batch, "text"):
+            parts.append(part)
+            size += texts.nbytes
+            if size >= CHUNK_BYTES:
+                yield pa.Table.from_batches(parts)
+                parts, size = [], 0
+    if parts:
+        yield pa.Table.from_batches(parts)
 
-def build_automaton(words: np.ndarray, own: np.ndarray, pairs: dict[int, int], triples: dict[int, int]) -> Automaton:
-    """Automaton over common words from their counts, probabilities and sequence counts.
 
-    Sequences are keyed by their codes, ``CODE_BITS`` bits each.
-    """
-    width, low = len(words), (1 << CODE_BITS) - 1
-    after_word: dict[int, dict[int, float]] = {}
-    for key, n in pairs.items():
-        after_word.setdefault(key >> CODE_BITS, {})[key & low] = (n - DISCOUNT) / float(words[key >> CODE_BITS])
-    after_pair: dict[int, dict[int, float]] = {}
-    for key, n in triples.items():
-        after_pair.setdefault(key >> CODE_BITS, {})[key & low] = (n - DISCOUNT) / pairs[key >> CODE_BITS]
-    states = {pair: width + 1 + i for i, pair in enumerate(sorted(after_pair))}
-    spread = {w: _left_over(arcs, own) for w, arcs in after_word.items()}
-    failure = [(0.0, 0)] + [(float(np.log10(spread.get(w, 1.0))), 0) for w in range(width)] + [(0.0, 0)] * len(states)
-    arcs: dict[int, tuple[float, int]] = {}
-    for w, following in after_word.items():
-        for v, p in following.items():
-            arcs[(w + 1) * width + v] = float(np.log10(p)), states.get(w << CODE_BITS | v, v + 1)
-    for pair, following in after_pair.items():
-        last = pair & low
-        shorter = {v: after_word.get(last, {}).get(v, spread.get(last, 1.0) * own[v]) for v in following}
-        failure[states[pair]] = float(np.log10(_left_over(following, shorter))), last + 1
-        for v, p in following.items():
-            arcs[states[pair] * width + v] = float(np.log10(p)), states.get(last << CODE_BITS | v, v + 1)
-    return Automaton(width, arcs, failure)
-
-
-@dataclass
-class LanguageModel:
-    """``counts`` (key, n) of all training words; ``shared`` is broadcast to the scoring tasks."""
-
-    counts: DataFrame
-    tokens: int
-    words: int
-    shared: object
-
-    @property
-    def unseen(self) -> float:
-        """Log10-probability of a word outside the training texts."""
-        return float(np.log10(EXTRA / self.total))
-
-    @property
-    def total(self) -> float:
-        return self.tokens + EXTRA * (self.words + 1)
-
-
-def _codes(table: np.ndarray, code: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Codes of the tokens; one past the last code for tokens outside the table."""
-    if not len(table):
-        return np.zeros(len(tokens), np.int64)
-    at = np.minimum(np.searchsorted(table, tokens), len(table) - 1)
-    return np.where(table[at] == tokens, code[at], len(table))
-
-
-def train_language_model(texts: DataFrame, text: str = "text", word_share: float = 2e-7, common_share: float = 1e-4,
-                         min_share: float = 1e-6) -> LanguageModel:
-    """Count all words of ``texts`` and build the automaton.
-
-    Tasks get the counts of words with at least ``word_share`` of the tokens
-    (at most ``1 / word_share`` words).  States are sequences with at least
-    ``min_share`` whose words have at least ``common_share`` each.  A null text
-    is empty; an empty text still has its end token.
+def _texts(chunk: pa.Table) -> pa.Array:
+    return pa.concat_arrays([x.cast(pa.large_string()) for x in chunk["text"].fill_null("").chunks])
+
+
+BLOCK = "share int, chunk long, keys binary, n binary, rows binary"
+
+
+def _ask(shares: int):
+    """Every chunk's n-grams with their counts in its training texts, in one block per share of the hashes, and its rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        limits = np.array([(i << 64) // shares for i in range(1, shares)], np.uint64)
+        for number, chunk in enumerate(_chunks(batches)):
+            name = TaskContext.get().partitionId() << 32 | number
+            stream, first = _tokens(_texts(chunk))
+            learnt = np.repeat(chunk["learn"].to_numpy(), np.diff(first))
+            grams = _grams(stream, first)
+            keys, back = np.unique(np.concatenate([g for _, g in grams]), return_inverse=True)
+            n = np.bincount(back, np.concatenate([learnt[at] for at, _ in grams]), len(keys)).astype(np.uint32)
+            cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(chunk.combine_chunks())
+            blocks = [(i, name, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(n[a:b]), None)
+                      for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            blocks.append((name % shares, name, None, None, sink.getvalue().to_pybytes()))
+            yield from _rows(blocks, ["share", "chunk", "keys", "n", "rows"])
+    return run
+
+
+def _rows(rows: list[tuple], names: list[str]) -> list[pa.RecordBatch]:
+    kinds = {"share": pa.int32(), "chunk": pa.int64()}
+    return pa.Table.from_arrays([pa.array(x, kinds.get(c, pa.binary())) for c, x in zip(names, zip(*rows))], names).to_batches()
+
+
+def _add_up(blocks: pa.Table) -> pa.Table:
+    """The counts of a share's n-grams over all chunks, in each chunk's order; rows pass through."""
+    asked = [(chunk, np.cumsum(_unpacked(keys, np.uint64)), _unpacked(n, np.uint32)) for chunk, keys, n in
+             zip(*(blocks[c].to_pylist() for c in ("chunk", "keys", "n"))) if keys is not None]
+    share = blocks["share"][0].as_py()
+    out = [(share, chunk, None, None, rows) for chunk, rows in zip(blocks["chunk"].to_pylist(), blocks["rows"].to_pylist()) if rows is not None]
+    if asked:
+        _, back = np.unique(np.concatenate([keys for _, keys, _ in asked]), return_inverse=True)
+        total = np.bincount(back, np.concatenate([n for *_, n in asked])).astype(np.uint64)[back]
+        ends = np.cumsum([len(n) for *_, n in asked])[:-1]
+        out += [(share, chunk, None, _packed(n), None) for (chunk, *_), n in zip(asked, np.split(total, ends))]
+    return pa.Table.from_batches(_rows(out, ["share", "chunk", "keys", "n", "rows"]))
+
+
+def walk(arcs: list[list[float]], failures: list[list[float]], start: int, stop: int) -> float:
+    """Log10-probability of the tokens from ``start`` to ``stop``.
+
+    The state is named by its number of words.  ``arcs[s][i]`` is the weight of
+    token i's arc from the state of s words before it, 0 if there is none, and
+    ``failures[s][i]`` that of this state's failure arc.
     """
-    texts = texts.select(F.col(f"`{text}`").alias("text"))
-    counts = stored(_counted(texts, lambda part: _tokens(part)[0]), "word-counts")
-    words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    frequent = counts.filter(F.col("n") >= word_share * tokens).toArrow()
-    key, n = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    order = np.lexsort((key, -n))
-    code = np.empty(len(order), np.int64)
-    code[order] = np.arange(len(order))
-    by_key = np.argsort(key)
-    table, code, n = key[by_key], code[by_key], n[order]
-    width = int((n >= common_share * tokens).sum())
-    spark = texts.sparkSession
-    lookup = spark.sparkContext.broadcast((table, code))
-
-    def sequences(length: int) -> dict[int, int]:
-        def keys(part: pa.Array) -> np.ndarray:
-            stream, first = _tokens(part)
-            codes = _codes(*lookup.value, stream)
-            size = max(0, len(codes) - length + 1)
-            whole = np.ones(size, bool)
-            out = np.zeros(size, np.int64)
-            for i in range(length):
-                whole &= codes[i:i + size] < width
-                out = out << CODE_BITS | codes[i:i + size]
-            for i in range(1, length):  # no sequence runs on into the next text
-                crossing = first[1:-1] - i
-                whole[crossing[(crossing >= 0) & (crossing < size)]] = False
-            return out[whole]
-
-        kept = _counted(texts, keys).filter(F.col("n") >= F.lit(max(1.0, min_share * tokens))).toArrow()
-        return dict(zip(kept["key"].to_pylist(), kept["n"].to_pylist()))
-
-    own = (n + EXTRA) / (tokens + EXTRA * (words + 1))
-    pairs = sequences(2)
-    triples = {k: c for k, c in sequences(3).items() if k >> CODE_BITS in pairs}
-    shared = spark.sparkContext.broadcast((table, code, np.log10(own), build_automaton(n[:width], own, pairs, triples)))
-    return LanguageModel(counts, tokens, words, shared)
-
-
-def score_texts(docs: DataFrame, model: LanguageModel, keep: list[str], text: str = "text") -> DataFrame:
-    """Log10-probabilities of every whole text.
-
-    Returns ``doc`` (a struct of the ``keep`` columns), ``n_tokens`` (words and
-    the end token), ``n_known`` (tokens seen in training), ``base_score`` (each
-    word on its own) and ``score`` (the automaton's).  A null text is empty.
-    Every input row gives one row, repeated rows too.
+    state, total = 0, 0.0
+    for i in range(start, stop):
+        while not (weight := arcs[state][i]):
+            total += failures[state][i]
+            state -= 1
+        total += weight
+        state = min(state + 1, ORDER - 1)
+    return total
+
+
+def _weights(found: list[np.ndarray], own: np.ndarray) -> tuple[list[list[float]], list[list[float]]]:
+    """Arcs and failures of every token from the counts of the n-grams that end at it."""
+    arcs, failures, p = [np.log10(own).tolist()], [[]], own
+    for n in range(1, ORDER):
+        state = np.concatenate([[0], found[n - 1][:-1]])  # how often the n words before were seen
+        p = (found[n] + PRIOR * p) / (state + PRIOR)
+        arcs.append(np.where(found[n] > 0, np.log10(p), 0.0).tolist())
+        failures.append(np.log10(PRIOR / (state + PRIOR)).tolist())
+    return arcs, failures
+
+
+def _score(tokens: int, words: int):
+    def run(blocks: pa.Table) -> pa.Table:
+        blocks = blocks.sort_by("share")
+        chunk = pa.ipc.open_stream(next(x for x in blocks["rows"].to_pylist() if x is not None)).read_all()
+        stream, first = _tokens(_texts(chunk))
+        grams = _grams(stream, first)
+        _, back = np.unique(np.concatenate([g for _, g in grams]), return_inverse=True)
+        n = np.concatenate([_unpacked(x, np.uint64) for x in blocks["n"].to_pylist() if x is not None]).astype(np.float64)[back]
+        found = [np.zeros(len(stream)) for _ in grams]
+        for (at, _), into, part in zip(grams, found, np.split(n, np.cumsum([len(g) for _, g in grams])[:-1])):
+            into[at] = part
+        own = (found[0] + EXTRA) / (tokens + EXTRA * (words + 1))
+        arcs, failures = _weights(found, own)
+        return pa.table({"doc": chunk["doc"], "n_tokens": np.diff(first), "n_known": np.add.reduceat((found[0] > 0).astype(np.int64), first[:-1]),
+                         "base_score": np.add.reduceat(np.log10(own), first[:-1]),
+                         "score": [walk(arcs, failures, a, b) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]})
+    return run
+
+
+def score_texts(docs: DataFrame, learn: str | F.Column, keep: list[str], text: str = "text") -> DataFrame:
+    """Log10-probabilities of all whole texts under a model of those where ``learn`` is true.
+
+    To score other texts than the training texts, give both in one table.
+    Returns ``doc`` (a struct of the ``keep`` columns), ``n_tokens`` (words,
+    split at white space, A-Z as a-z, and an end token), ``n_known`` (tokens seen
+    in training), ``train_tokens``, ``base_score`` (each token on its own) and
+    ``score`` (the automaton's).
+
+    A null text is empty; an empty text still has its end token.  Every input
+    row gives one row, repeated rows too, and counts each time.  Where ``learn``
+    is null the row is not learnt from.  Rows must come in the same order when a
+    lost task is repeated, as they do from stored tables.
     """
-    shared = model.shared
-
-    def start():
-        table, code, own, automaton = shared.value
-
-        def compute(texts: pa.Array) -> pa.StructArray:
-            stream, first = _tokens(texts)
-            codes = _codes(table, code, stream)
-            common = codes < len(table)
-            alone = np.append(own, 0.0)[codes]
-            base = np.add.reduceat(alone, first[:-1])
-            known = np.add.reduceat(common.astype(np.int64), first[:-1])
-            scores = [automaton.score(codes[a:b].tolist(), alone[a:b].tolist()) for a, b in zip(first[:-1], first[1:])]
-            ends = np.concatenate([[0], np.cumsum(~common)])[first].astype(np.int32)
-            rare = pa.ListArray.from_arrays(ends, stream[~common].view(np.int64))
-            return pa.StructArray.from_arrays(
-                [pa.array(np.diff(first)), pa.array(known), pa.array(base), pa.array(scores, pa.float64()), rare],
-                ["n_tokens", "n_known", "base", "score", "rare"])
-
-        return compute
-
-    scored = stored(annotate(docs, text, keep, start, "n_tokens long, n_known long, base double, score double, rare array<long>")
-                    .withColumn("row", F.monotonically_increasing_id()), "scored")
-    own = F.log10((F.coalesce("n", F.lit(0)) + EXTRA) / F.lit(model.total))
-    rare = (scored.select("row", F.explode("found.rare").alias("key")).join(model.counts, "key", "left")
-            .groupBy("row").agg(F.sum(own).alias("rare_score"), F.count("n").alias("rare_known")))
-    more = F.coalesce("rare_score", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
-        "doc", "found.n_tokens", (F.col("found.n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (F.col("found.base") + more).alias("base_score"), (F.col("found.score") + more).alias("score"))
+    learn = F.col(learn) if isinstance(learn, str) else learn
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), F.col(f"`{text}`").cast("string").alias("text"),
+                       F.coalesce(learn, F.lit(False)).alias("learn"))
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    tokens, words = _word_counts(rows.filter("learn").select("text"))
+    shares = max(MIN_SHARES, -(-size // SHARE_BYTES))
+    out = T.StructType([rows.schema["doc"], *T._parse_datatype_string("n_tokens long, n_known long, base_score double, score double")])
+    summed = rows.mapInArrow(_ask(shares), BLOCK).groupBy("share").applyInArrow(_add_up, BLOCK)
+    return summed.groupBy("chunk").applyInArrow(_score(tokens, words), out).withColumn("train_tokens", F.lit(tokens).cast("long"))

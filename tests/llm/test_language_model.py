@@ -1,56 +1,71 @@
-"""Word counts against a plain count, and the automaton's probabilities against their sum."""
+"""Scores against a plain backoff model with dictionaries of counts."""
 
 import math
+import random
 from collections import Counter
 
-import numpy as np
 import pytest
 
-from courtline.llm.language_model import END, score_texts, train_language_model
+from courtline.llm import language_model as M
 
-TEXTS = ["the cat sat on the mat", "the cat ran", "The  dog sat on the\tcat", "", None, "on the mat the cat sat", "the cat sat on the mat"]
+SCHEMA = "doc_id long, text string, learn boolean"
 
 
-def frame(spark, texts):
-    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+def words(text):
+    return [*(text or "").translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")).split(), "</s>"]
 
 
-def test_base_score_counts_every_word(spark):
-    asked = [*TEXTS, "an unseen word", "the the", "the the"]
-    count = Counter(w for t in TEXTS for w in [*(t or "").lower().split(), END])
-    n, v = sum(count.values()), len(count)
-    for share in (0.0, 0.1, 1.0):  # words known to all tasks, some, none
-        model = train_language_model(frame(spark, TEXTS), word_share=share, common_share=max(share, 0.05), min_share=0.05)
-        rows = {r.doc.doc_id: r for r in score_texts(frame(spark, asked).repartition(3), model, ["doc_id"]).collect()}
-        assert model.tokens == n and len(rows) == len(asked)
-        for i, text in enumerate(asked):
-            words = [*(text or "").lower().split(), END]
-            assert rows[i].n_tokens == len(words) and rows[i].n_known == sum(w in count for w in words)
-            assert math.isclose(rows[i].base_score, sum(math.log10((count[w] + .1) / (n + .1 * (v + 1))) for w in words))
+def expected(rows):
+    """(tokens, known, base score, score) of every row; probabilities by the recursive formula."""
+    count = Counter()
+    for _, text, learn in rows:
+        w = words(text)
+        count.update(tuple(w[i:i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1) if learn)
+    tokens = sum(n for g, n in count.items() if len(g) == 1)
+    distinct = sum(len(g) == 1 for g in count)
 
+    def p(history, w):
+        if not history:
+            return (count[w,] + 0.1) / (tokens + 0.1 * (distinct + 1))
+        return (count[(*history, w)] + M.PRIOR * p(history[1:], w)) / (count[history] + M.PRIOR)
 
-def test_probabilities_after_every_state_sum_to_one(spark):
-    model = train_language_model(frame(spark, TEXTS), word_share=0, common_share=0, min_share=0)
-    table, _, own, automaton = model.shared.value
-    assert len(automaton.failure) > len(table) + 1  # there are states of two words
-    follow = lambda history, w: 10 ** (automaton.score([*history, w], own[[*history, w]]) - automaton.score(history, own[list(history)]))
-    unseen = 10 ** model.unseen
-    for a in range(len(table)):
-        for b in range(len(table)):
-            left = automaton.score([a, b, len(table)], [*own[[a, b]], model.unseen]) - automaton.score([a, b], own[[a, b]])
-            assert sum(follow([a, b], w) for w in range(len(table))) + 10 ** left == pytest.approx(1, abs=1e-6)
-    assert unseen < 10 ** np.min(own)
+    out = []
+    for _, text, _ in rows:
+        w = words(text)
+        out.append((len(w), sum((x,) in count for x in w), sum(math.log10(p((), x)) for x in w),
+                    sum(math.log10(p(tuple(w[max(0, i - 2):i]), x)) for i, x in enumerate(w))))
+    return tokens, out, p, {g[0] for g in count if len(g) == 1}
+
+
+def made_up():
+    """Random sentences of few words, a long text, repeated rows and texts without words."""
+    rng = random.Random(9)
+    line = lambda n: " ".join(rng.choices(["the", "The", "cat", "é", "sat", "on", "a", *[f"w{i}" for i in range(40)]], k=n))
+    texts = [line(rng.randint(0, 30)) for _ in range(150)] + [line(20_000), None, "", " \t", "unseen words", "the cat sat", "the cat sat"]
+    return [(i, t, None if i % 11 == 5 else i % 10 != 0) for i, t in enumerate(texts)]
+
+
+def test_same_as_a_plain_backoff_model(spark):
+    rows = made_up()
+    tokens, want, p, vocabulary = expected(rows)
+    table = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("doc_id", "chunk")
+    found = M.score_texts(table, "learn", ["chunk", "learn"]).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        assert r.train_tokens == tokens
+        assert (r.n_tokens, r.n_known, r.base_score, r.score) == pytest.approx(want[r.doc.chunk], rel=1e-9)
+    for history in ((), ("the",), ("the", "cat"), ("never", "seen")):
+        assert sum(p(history, w) for w in vocabulary) + p(history, "not in any text") == pytest.approx(1)
 
 
 def test_word_order_matters(spark):
-    model = train_language_model(frame(spark, TEXTS * 5), word_share=0, common_share=0, min_share=0)
-    good, bad = (r.score for r in score_texts(frame(spark, ["the cat sat on the mat", "mat the on sat cat the"]).coalesce(1), model, ["doc_id"]).collect())
-    assert good > bad + 1
+    rows = [(i, "the cat sat on the mat", True) for i in range(5)] + [(9, "mat the on sat cat the", False)]
+    found = {r.doc.doc_id: r for r in M.score_texts(spark.createDataFrame(rows, SCHEMA), "learn", ["doc_id"]).collect()}
+    assert found[0].score > found[9].score + 1 and found[0].base_score == pytest.approx(found[9].base_score)
 
 
 def test_empty_tables(spark):
-    empty = frame(spark, TEXTS).limit(0)
-    model = train_language_model(empty)
-    row = score_texts(frame(spark, ["a b"]), model, ["doc_id"]).first()
-    assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0.0)
-    assert score_texts(empty, model, ["doc_id"]).count() == 0
+    table = spark.createDataFrame([(1, "a b", False)], SCHEMA)
+    row = M.score_texts(table, "learn", ["doc_id"]).first()
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and row.score == row.base_score == 0
+    assert M.score_texts(table.limit(0), "learn", ["doc_id"]).count() == 0
