@@ -33,9 +33,11 @@ ORDER = 3  # words in the longest n-grams
 # A state seen n times gives PRIOR / (n + PRIOR) of its probability to the shorter state.
 PRIOR = 2.0
 # Text of a chunk, and of the n-grams that one task adds up.
-CHUNK_BYTES = 12 << 20
-SHARE_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
+SHARE_BYTES = 8 << 20
 MIN_SHARES = 64
+# Of every hash, so many bits count; among 10**12 n-grams, one in 70,000 shares its hash.
+HASH = np.uint64(2**64 - 2**8)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +62,7 @@ def _word_counts(texts: DataFrame) -> tuple[int, int]:
 def _grams(stream: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per length, the n-grams of all texts: (place of the last token, hash)."""
     into_text = np.arange(len(stream)) - np.repeat(first[:-1], np.diff(first))
-    return [((at := np.flatnonzero(into_text >= n - 1)), runs(stream, n)[at - (n - 1)]) for n in range(1, ORDER + 1)]
+    return [((at := np.flatnonzero(into_text >= n - 1)), runs(stream, n)[at - (n - 1)] & HASH) for n in range(1, ORDER + 1)]
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -107,7 +109,7 @@ def _ask(shares: int):
             n = np.bincount(back, np.concatenate([learnt[at] for at, _ in grams]), len(keys)).astype(np.uint32)
             cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as out:
                 out.write_table(chunk.combine_chunks())
             blocks = [(i, name, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(n[a:b]), None)
                       for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
@@ -135,15 +137,15 @@ def _add_up(blocks: pa.Table) -> pa.Table:
     return pa.Table.from_batches(_rows(out, ["share", "chunk", "keys", "n", "rows"]))
 
 
-def walk(arcs: list[list[float]], failures: list[list[float]], start: int, stop: int) -> float:
-    """Log10-probability of the tokens from ``start`` to ``stop``.
+def walk(arcs: list[list[float]], failures: list[list[float]]) -> float:
+    """Log10-probability of a text.
 
     The state is named by its number of words.  ``arcs[s][i]`` is the weight of
     token i's arc from the state of s words before it, 0 if there is none, and
     ``failures[s][i]`` that of this state's failure arc.
     """
     state, total = 0, 0.0
-    for i in range(start, stop):
+    for i in range(len(arcs[0])):
         while not (weight := arcs[state][i]):
             total += failures[state][i]
             state -= 1
@@ -152,14 +154,14 @@ def walk(arcs: list[list[float]], failures: list[list[float]], start: int, stop:
     return total
 
 
-def _weights(found: list[np.ndarray], own: np.ndarray) -> tuple[list[list[float]], list[list[float]]]:
+def _weights(found: list[np.ndarray], own: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Arcs and failures of every token from the counts of the n-grams that end at it."""
-    arcs, failures, p = [np.log10(own).tolist()], [[]], own
+    arcs, failures, p = [np.log10(own)], [np.zeros(len(own))], own
     for n in range(1, ORDER):
         state = np.concatenate([[0], found[n - 1][:-1]])  # how often the n words before were seen
         p = (found[n] + PRIOR * p) / (state + PRIOR)
-        arcs.append(np.where(found[n] > 0, np.log10(p), 0.0).tolist())
-        failures.append(np.log10(PRIOR / (state + PRIOR)).tolist())
+        arcs.append(np.where(found[n] > 0, np.log10(p), 0.0))
+        failures.append(np.log10(PRIOR / (state + PRIOR)))
     return arcs, failures
 
 
@@ -178,7 +180,8 @@ def _score(tokens: int, words: int):
         arcs, failures = _weights(found, own)
         return pa.table({"doc": chunk["doc"], "n_tokens": np.diff(first), "n_known": np.add.reduceat((found[0] > 0).astype(np.int64), first[:-1]),
                          "base_score": np.add.reduceat(np.log10(own), first[:-1]),
-                         "score": [walk(arcs, failures, a, b) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]})
+                         "score": [walk(*([x[a:b].tolist() for x in side] for side in (arcs, failures)))
+                                   for a, b in zip(first[:-1].tolist(), first[1:].tolist())]})
     return run
 
 
