@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ ORDER = 3  # words in the longest n-grams
 # A state seen n times gives PRIOR / (n + PRIOR) of its probability to the shorter state.
 PRIOR = 2.0
 # Text of a chunk, and of the n-grams that one task adds up.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 6 << 20
 SHARE_BYTES = 8 << 20
 MIN_SHARES = 64
 # Of every hash, so many bits count; among 10**12 n-grams, one in 70,000 shares its hash.
@@ -59,10 +60,12 @@ def _word_counts(texts: DataFrame) -> tuple[int, int]:
     return tokens, words
 
 
-def _grams(stream: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per length, the n-grams of all texts: (place of the last token, hash)."""
+def _grams(stream: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per length, the n-grams of all texts: (length, places of the last tokens, hashes)."""
     into_text = np.arange(len(stream)) - np.repeat(first[:-1], np.diff(first))
-    return [((at := np.flatnonzero(into_text >= n - 1)), runs(stream, n)[at - (n - 1)] & HASH) for n in range(1, ORDER + 1)]
+    for n in range(1, ORDER + 1):
+        at = np.flatnonzero(into_text >= n - 1)
+        yield n, at, runs(stream, n)[at - (n - 1)] & HASH
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -93,60 +96,65 @@ def _texts(chunk: pa.Table) -> pa.Array:
     return pa.concat_arrays([x.cast(pa.large_string()) for x in chunk["text"].fill_null("").chunks])
 
 
-BLOCK = "share int, chunk long, keys binary, n binary, rows binary"
+BLOCK = "share int, chunk long, length int, keys binary, n binary, rows binary"
+NAMES = [x.split()[0] for x in BLOCK.split(", ")]
+KINDS = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+
+
+def _blocks(rows: list[tuple]) -> pa.Table:
+    return pa.Table.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), KINDS)], NAMES)
 
 
 def _ask(shares: int):
-    """Every chunk's n-grams with their counts in its training texts, in one block per share of the hashes, and its rows."""
+    """Every chunk's rows, and its n-grams with their counts in its training texts, in blocks by length and share of the hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         limits = np.array([(i << 64) // shares for i in range(1, shares)], np.uint64)
         for number, chunk in enumerate(_chunks(batches)):
             name = TaskContext.get().partitionId() << 32 | number
-            stream, first = _tokens(_texts(chunk))
-            learnt = np.repeat(chunk["learn"].to_numpy(), np.diff(first))
-            grams = _grams(stream, first)
-            keys, back = np.unique(np.concatenate([g for _, g in grams]), return_inverse=True)
-            n = np.bincount(back, np.concatenate([learnt[at] for at, _ in grams]), len(keys)).astype(np.uint32)
-            cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as out:
                 out.write_table(chunk.combine_chunks())
-            blocks = [(i, name, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(n[a:b]), None)
-                      for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            blocks.append((name % shares, name, None, None, sink.getvalue().to_pybytes()))
-            yield from _rows(blocks, ["share", "chunk", "keys", "n", "rows"])
+            yield from _blocks([(name % shares, name, None, None, None, sink.getvalue().to_pybytes())]).to_batches()
+            stream, first = _tokens(_texts(chunk))
+            learnt = np.repeat(chunk["learn"].to_numpy(), np.diff(first))
+            for length, at, grams in _grams(stream, first):
+                keys, back = np.unique(grams, return_inverse=True)
+                n = np.bincount(back, learnt[at], len(keys)).astype(np.uint32)
+                cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
+                blocks = [(i, name, length, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(n[a:b]), None)
+                          for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+                if blocks:
+                    yield from _blocks(blocks).to_batches()
+            pa.default_memory_pool().release_unused()
     return run
 
 
-def _rows(rows: list[tuple], names: list[str]) -> list[pa.RecordBatch]:
-    kinds = {"share": pa.int32(), "chunk": pa.int64()}
-    return pa.Table.from_arrays([pa.array(x, kinds.get(c, pa.binary())) for c, x in zip(names, zip(*rows))], names).to_batches()
-
-
 def _add_up(blocks: pa.Table) -> pa.Table:
     """The counts of a share's n-grams over all chunks, in each chunk's order; rows pass through."""
-    asked = [(chunk, np.cumsum(_unpacked(keys, np.uint64)), _unpacked(n, np.uint32)) for chunk, keys, n in
-             zip(*(blocks[c].to_pylist() for c in ("chunk", "keys", "n"))) if keys is not None]
-    share = blocks["share"][0].as_py()
-    out = [(share, chunk, None, None, rows) for chunk, rows in zip(blocks["chunk"].to_pylist(), blocks["rows"].to_pylist()) if rows is not None]
-    if asked:
-        _, back = np.unique(np.concatenate([keys for _, keys, _ in asked]), return_inverse=True)
-        total = np.bincount(back, np.concatenate([n for *_, n in asked])).astype(np.uint64)[back]
-        ends = np.cumsum([len(n) for *_, n in asked])[:-1]
-        out += [(share, chunk, None, _packed(n), None) for (chunk, *_), n in zip(asked, np.split(total, ends))]
-    return pa.Table.from_batches(_rows(out, ["share", "chunk", "keys", "n", "rows"]))
+    out = [blocks.filter(pc.is_null(blocks["length"])).select(NAMES).cast(pa.schema(list(zip(NAMES, KINDS))))]
+    for length in range(1, ORDER + 1):
+        own = blocks.filter(pc.equal(blocks["length"], length))
+        if not len(own):
+            continue
+        keys = [np.cumsum(_unpacked(x.as_py(), np.uint64)) for x in own["keys"]]
+        ends = np.cumsum([len(x) for x in keys])[:-1]
+        _, back = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(back, np.concatenate([_unpacked(x.as_py(), np.uint32) for x in own["n"]])).astype(np.uint64)[back]
+        out.append(_blocks([(share, chunk, length, None, _packed(n), None)
+                            for share, chunk, n in zip(own["share"].to_pylist(), own["chunk"].to_pylist(), np.split(total, ends))]))
+    return pa.concat_tables(out)
 
 
 def walk(arcs: list[list[float]], failures: list[list[float]]) -> float:
     """Log10-probability of a text.
 
     The state is named by its number of words.  ``arcs[s][i]`` is the weight of
-    token i's arc from the state of s words before it, 0 if there is none, and
+    token i's arc from the state of s words before it, 1 if there is none, and
     ``failures[s][i]`` that of this state's failure arc.
     """
     state, total = 0, 0.0
     for i in range(len(arcs[0])):
-        while not (weight := arcs[state][i]):
+        while (weight := arcs[state][i]) > 0:
             total += failures[state][i]
             state -= 1
         total += weight
@@ -160,7 +168,7 @@ def _weights(found: list[np.ndarray], own: np.ndarray) -> tuple[list[np.ndarray]
     for n in range(1, ORDER):
         state = np.concatenate([[0], found[n - 1][:-1]])  # how often the n words before were seen
         p = (found[n] + PRIOR * p) / (state + PRIOR)
-        arcs.append(np.where(found[n] > 0, np.log10(p), 0.0))
+        arcs.append(np.where(found[n] > 0, np.log10(p), 1.0))
         failures.append(np.log10(PRIOR / (state + PRIOR)))
     return arcs, failures
 
@@ -170,12 +178,12 @@ def _score(tokens: int, words: int):
         blocks = blocks.sort_by("share")
         chunk = pa.ipc.open_stream(next(x for x in blocks["rows"].to_pylist() if x is not None)).read_all()
         stream, first = _tokens(_texts(chunk))
-        grams = _grams(stream, first)
-        _, back = np.unique(np.concatenate([g for _, g in grams]), return_inverse=True)
-        n = np.concatenate([_unpacked(x, np.uint64) for x in blocks["n"].to_pylist() if x is not None]).astype(np.float64)[back]
-        found = [np.zeros(len(stream)) for _ in grams]
-        for (at, _), into, part in zip(grams, found, np.split(n, np.cumsum([len(g) for _, g in grams])[:-1])):
-            into[at] = part
+        found = []
+        for length, at, grams in _grams(stream, first):
+            _, back = np.unique(grams, return_inverse=True)
+            counts = [_unpacked(x.as_py(), np.uint64) for x in blocks.filter(pc.equal(blocks["length"], length))["n"]]
+            found.append(np.zeros(len(stream)))
+            found[-1][at] = np.concatenate([np.empty(0, np.uint64), *counts])[back]
         own = (found[0] + EXTRA) / (tokens + EXTRA * (words + 1))
         arcs, failures = _weights(found, own)
         return pa.table({"doc": chunk["doc"], "n_tokens": np.diff(first), "n_known": np.add.reduceat((found[0] > 0).astype(np.int64), first[:-1]),
