@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard as zstd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +38,8 @@ PRIOR = 2.0
 CHUNK_BYTES = 6 << 20
 SHARE_BYTES = 8 << 20
 MIN_SHARES = 64
-# Of every hash, so many bits count; among 10**12 n-grams, one in 70,000 shares its hash.
-HASH = np.uint64(2**64 - 2**8)
+# Bits of every hash that are left out, which makes the blocks smaller; among 10**11 n-grams, one in 45,000 shares its hash.
+SPARED = np.uint64(12)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,35 +48,22 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, first[1:], END), first + np.arange(len(first))
 
 
-def _word_counts(texts: DataFrame) -> tuple[int, int]:
-    """(tokens, distinct tokens) of all texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, part in text_slices(batch, "text"):
-                key, n = np.unique(_tokens(part)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
-
-    counts = texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    return tokens, words
-
-
 def _grams(stream: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per length, the n-grams of all texts: (length, places of the last tokens, hashes)."""
     into_text = np.arange(len(stream)) - np.repeat(first[:-1], np.diff(first))
     for n in range(1, ORDER + 1):
         at = np.flatnonzero(into_text >= n - 1)
-        yield n, at, runs(stream, n)[at - (n - 1)] & HASH
+        yield n, at, runs(stream, n)[at - (n - 1)] >> SPARED
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Numbers by planes of equal bytes, which compress well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Numbers by planes of equal bytes, compressed."""
+    return zstd.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    planes = np.frombuffer(zstd.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -96,6 +84,30 @@ def _texts(chunk: pa.Table) -> pa.Array:
     return pa.concat_arrays([x.cast(pa.large_string()) for x in chunk["text"].fill_null("").chunks])
 
 
+def _word_counts(rows: DataFrame, shares: int) -> tuple[int, int]:
+    """(tokens, distinct tokens) of the training texts."""
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            stream, first = _tokens(_texts(chunk))
+            keys = np.unique(next(_grams(stream, first))[2])
+            cuts = [0, *np.searchsorted(keys, _limits(shares)).tolist(), len(keys)]
+            blocks = [(i, len(stream) if i == 0 else 0, _packed(np.diff(keys[a:b], prepend=np.uint64(0)))) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*blocks)], ["share", "tokens", "keys"])
+
+    def distinct(blocks: pa.Table) -> pa.Table:
+        keys = np.unique(np.concatenate([np.cumsum(_unpacked(x.as_py(), np.uint64)) for x in blocks["keys"]]))
+        return pa.table({"tokens": [pc.sum(blocks["tokens"]).as_py()], "words": [len(keys)]})
+
+    found = (rows.filter("learn").select("text").mapInArrow(words, "share long, tokens long, keys binary")
+             .groupBy("share").applyInArrow(distinct, "tokens long, words long"))
+    return tuple(found.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "words")]).first())
+
+
+def _limits(shares: int) -> np.ndarray:
+    """First hash of every share but the first."""
+    return np.array([(i << 64 - int(SPARED)) // shares for i in range(1, shares)], np.uint64)
+
+
 BLOCK = "share int, chunk long, length int, keys binary, n binary, rows binary"
 NAMES = [x.split()[0] for x in BLOCK.split(", ")]
 KINDS = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
@@ -108,11 +120,10 @@ def _blocks(rows: list[tuple]) -> pa.Table:
 def _ask(shares: int):
     """Every chunk's rows, and its n-grams with their counts in its training texts, in blocks by length and share of the hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        limits = np.array([(i << 64) // shares for i in range(1, shares)], np.uint64)
         for number, chunk in enumerate(_chunks(batches)):
             name = TaskContext.get().partitionId() << 32 | number
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as out:
+            with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))) as out:
                 out.write_table(chunk.combine_chunks())
             yield from _blocks([(name % shares, name, None, None, None, sink.getvalue().to_pybytes())]).to_batches()
             stream, first = _tokens(_texts(chunk))
@@ -120,7 +131,7 @@ def _ask(shares: int):
             for length, at, grams in _grams(stream, first):
                 keys, back = np.unique(grams, return_inverse=True)
                 n = np.bincount(back, learnt[at], len(keys)).astype(np.uint32)
-                cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
+                cuts = [0, *np.searchsorted(keys, _limits(shares)).tolist(), len(keys)]
                 blocks = [(i, name, length, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(n[a:b]), None)
                           for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
                 if blocks:
@@ -211,8 +222,8 @@ def score_texts(docs: DataFrame, learn: str | F.Column, keep: list[str], text: s
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), F.col(f"`{text}`").cast("string").alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    tokens, words = _word_counts(rows.filter("learn").select("text"))
     shares = max(MIN_SHARES, -(-size // SHARE_BYTES))
+    tokens, words = _word_counts(rows, shares)
     out = T.StructType([rows.schema["doc"], *T._parse_datatype_string("n_tokens long, n_known long, base_score double, score double")])
     summed = rows.mapInArrow(_ask(shares), BLOCK).groupBy("share").applyInArrow(_add_up, BLOCK)
     return summed.groupBy("chunk").applyInArrow(_score(tokens, words), out).withColumn("train_tokens", F.lit(tokens).cast("long"))
