@@ -125,7 +125,7 @@ def _ask(shares: int):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))) as out:
                 out.write_table(chunk.combine_chunks())
-            yield from _blocks([(name % shares, name, None, None, None, sink.getvalue().to_pybytes())]).to_batches()
+            yield from _blocks([(hash((name >> 32, number)) % shares, name, None, None, None, sink.getvalue().to_pybytes())]).to_batches()
             stream, first = _tokens(_texts(chunk))
             learnt = np.repeat(chunk["learn"].to_numpy(), np.diff(first))
             for length, at, grams in _grams(stream, first):
