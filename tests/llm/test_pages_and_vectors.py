@@ -91,3 +91,19 @@ def test_licence_notices(spark):
             (7, "Licensed under CC BY-NC 3.0."), (7, "Licensed under CC BY-NC 3.0."), (8, "LICENSED UNDER THE APACHE LICENSE, VERSION 2.0")]
     found = licence_notices(spark.createDataFrame(docs, "doc_id long, text string"))
     assert sorted((r.doc_id, r.family) for r in found.collect()) == [(1, "mit"), (6, "gpl"), (7, "creative-commons"), (7, "creative-commons"), (8, "apache")]
+
+
+def test_notices_that_the_classifier_was_not_shown(spark):
+    """Precision and recall on held-out sentences, most of them without the word licence."""
+    granted = [("Text is available under CC BY-SA 4.0.", "creative-commons"), ("Released under GPLv3.", "gpl"), ("Distributed under Apache-2.0.", "apache"),
+               ("SPDX: GPL-2.0-only", "gpl"), ("This project uses the MPL 2.0 license", "mpl"), ("You can use this library under the MIT license.", "mit"),
+               ("All photos are published under CC BY 4.0.", "creative-commons"), ("The source is distributed under the GNU General Public License.", "gpl"),
+               ("This file is licensed under the BSD-3-Clause license.", "bsd"), ("Code released under the ISC License.", "isc")]
+    other = ["He lost his driving licence.", "Ask for permission to enter.", "She works at MIT.", "All rights reserved.", "Mit.", "The cat sat under the table.",
+             "The general public was not allowed in.", "They released the hostages under pressure.", "An Apache helicopter landed.", "The commons voted again.",
+             "Terms and conditions apply.", "The software crashed twice.", "Available under the counter.", "A license to kill.", "", "..."]
+    texts = [t for t, _ in granted] + other
+    found = {r.doc_id: r.family for r in licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    right = sum(found.get(i) == family for i, (_, family) in enumerate(granted))
+    assert right >= 9 and right / len(found) >= 0.9, {texts[i]: f for i, f in found.items()}
+    assert licence_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
