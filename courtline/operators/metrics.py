@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.operators.windows import blocked_running
@@ -32,11 +32,15 @@ def accuracy(df: DataFrame, by: list[str], threshold: float = 0.5) -> DataFrame:
     return agg.withColumn("Accuracy", F.col("Correct") / F.col("Rows"))
 
 
+def row_loss(pred: str = "Pred", result: str = "Result", eps: float = EPS) -> Column:
+    """-ln(probability of the true class), clipped to [eps, 1 - eps]; NULL without a probability."""
+    p = F.when(F.col(pred).isNotNull(), F.greatest(F.lit(eps), F.least(F.lit(1 - eps), F.col(pred))))
+    return F.when(F.col(result) == 1, -F.log(p)).otherwise(-F.log(1 - p))
+
+
 def log_loss(df: DataFrame, by: list[str], eps: float = EPS) -> DataFrame:
-    """Mean -ln(probability of the true class), clipped to [eps, 1 - eps]; rows without one count for nothing."""
-    p = F.when(F.col("Pred").isNotNull(), F.greatest(F.lit(eps), F.least(F.lit(1 - eps), F.col("Pred"))))
-    loss = F.when(F.col("Result") == 1, -F.log(p)).otherwise(-F.log(1 - p))
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("Rows"), F.avg(loss).alias("LogLoss"))
+    """Mean loss of the rows; those without a probability count for nothing."""
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("Rows"), F.avg(row_loss(eps=eps)).alias("LogLoss"))
 
 
 def _score_counts(df: DataFrame, by: list[str]) -> DataFrame:

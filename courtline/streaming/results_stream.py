@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators.games import latest_versions, valid_game
+from courtline.operators.matchups import with_pair
+from courtline.operators.metrics import predict_binary, row_loss
+from courtline.operators.submissions import checked_submission, pair_chances
+from courtline.sources.sinks import kept_table
 from courtline.sources.tables import GAME_RESULTS_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -119,6 +123,32 @@ def streaming_daily_results(spark: SparkSession, source_dir: str, seasons: DataF
     return total.select("League", "GameDate", "Games", "Points", (F.col("Margin") / F.col("Games")).alias("AvgMargin"))
 
 
+def score_changes(games: DataFrame, chances: DataFrame) -> DataFrame:
+    """What signed tournament games add to the score of a submission given as pair chances."""
+    known = games.filter("Stage = 'tourney'").join(chances.select("Season").distinct(), "Season", "left_semi")
+    judged = with_pair(known).join(chances, ["Season", "LowID", "HighID"], "left")
+    scored = F.col("LowPred").isNotNull()
+    right = F.coalesce((predict_binary("LowPred") == F.col("LowWon")).cast("int"), F.lit(0))
+    return judged.withColumns({"scored": scored.cast("int"), "right": right, "loss": F.coalesce(row_loss("LowPred", "LowWon"), F.lit(0.0))}).groupBy(
+        "League", "Season").agg(*_signed(Games=1, Scored="scored", Right="right", Loss="loss"))
+
+
+def streaming_submission_score(spark: SparkSession, source_dir: str, submission: DataFrame, state_dir: str) -> DataFrame:
+    """Accuracy and log loss of an (ID, Pred) submission as result files of its tournaments stream in.
+
+    Only seasons of the submission count.  Games that it has no chance for are
+    counted but not scored.  A submission with repeated IDs or impossible
+    probabilities is refused.
+    """
+    chances = kept_table(pair_chances(checked_submission(submission)), "chances")
+    out = run_changes_stream(spark, source_dir, state_dir, lambda games: score_changes(games, chances))
+    n = F.col("Scored")
+    total = spark.read.schema("League string, Season int, Games long, Scored long, Right long, Loss double").parquet(out).groupBy("League", "Season").agg(
+        *[F.sum(c).alias(c) for c in ("Games", "Scored", "Right", "Loss")]).filter("Games > 0")
+    return total.select("League", "Season", "Games", "Scored", F.try_divide("Right", n).alias("Accuracy"),
+                        F.when(n > 0, F.col("Loss") / n).alias("LogLoss"))
+
+
 # Reference results over the whole feed, in DuckDB SQL over views named after
 # the tables: the final standings equal the batch statistics, and the daily
 # results group the clean games by league and game date.
