@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +86,8 @@ class LeagueModel:
     scaler: dict[str, list[float]] | None = None
     trained_at: str = ""
     metrics: dict = field(default_factory=dict)
+    # corrects RawPred to Pred, where the model has been calibrated
+    curve: IsotonicRegressionModel | None = None
 
     # --- preparation and scoring ------------------------------------------------
     def prepare(self, df: DataFrame) -> DataFrame:
@@ -124,18 +128,27 @@ class LeagueModel:
                 "metrics": self.metrics}
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the pipeline and a JSON metadata row under ``path``, overwriting."""
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        meta = spark.createDataFrame([(json.dumps(self.metadata()),)], "metadata string")
-        meta.coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
+        """Write the model beside earlier ones under ``path``; it counts once its metadata row is there.
+
+        Nothing is replaced, so a stop at any point leaves the model before.
+        """
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        folder = f"saved-{uuid.uuid4().hex}"
+        self.pipeline.write().save(f"{path}/{folder}/pipeline")
+        if self.curve is not None:
+            self.curve.write().save(f"{path}/{folder}/curve")
+        row = self.metadata() | {"saved_at": now, "folder": folder, "calibrated": self.curve is not None}
+        spark.createDataFrame([(json.dumps(row),)], "metadata string").coalesce(1).write.mode("append").text(f"{path}/metadata")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LeagueModel":
-        """Load a saved model without retraining."""
-        meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
+        """Load the model saved last under ``path``, without retraining."""
+        meta = max((json.loads(r[0]) for r in spark.read.text(f"{path}/metadata").collect()), key=lambda m: m["saved_at"])
+        folder = f"{path}/{meta['folder']}"
         return cls(league=meta["league"], kind=meta["kind"], features=meta["features"],
-                   fills=meta["fills"], pipeline=PipelineModel.load(f"{path}/pipeline"),
-                   scaler=meta["scaler"], trained_at=meta["trained_at"], metrics=meta["metrics"])
+                   fills=meta["fills"], pipeline=PipelineModel.load(f"{folder}/pipeline"),
+                   scaler=meta["scaler"], trained_at=meta["trained_at"], metrics=meta["metrics"],
+                   curve=IsotonicRegressionModel.load(f"{folder}/curve") if meta["calibrated"] else None)
 
 
 def fit_league_model(train: DataFrame, league: str, kind: str = "random_forest",

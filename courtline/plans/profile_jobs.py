@@ -119,22 +119,19 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
                                             for i, n in enumerate(["P25", "P50", "P75", "P90"])])
 
 
-def approx_distinct_opponents(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct opponents per team (HyperLogLog), exact games and seasons.
+def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct opponents, games and seasons of every team.
 
-    The sketch runs in its own aggregate; exact season counts come from a
-    per-(team, season) pre-aggregate, so no distinct-expansion of the rows is
-    needed.  With a relative standard deviation of 1% the 5% bound is five
-    standard deviations wide.
+    A sketch's error bound holds only with high probability, and one collision
+    breaks 5% for a team with few opponents.  Games are first counted per
+    opponent and season, which leaves few rows, so the exact counts cost little.
     """
     tg = G.team_games(valid_games(spark, data_dir), venue=False)
-    opponents = tg.groupBy("League", "TeamID").agg(
-        F.approx_count_distinct("OppID", rsd).cast("bigint").alias("Opponents"))
-    per_season = tg.groupBy("League", "TeamID", "Season").agg(F.count(F.lit(1)).alias("_games"))
-    exact = per_season.groupBy("League", "TeamID").agg(
-        F.sum("_games").cast("bigint").alias("Games"), F.count(F.lit(1)).alias("Seasons"))
-    return opponents.join(exact, ["League", "TeamID"]).select(
-        "League", "TeamID", "Opponents", "Games", "Seasons")
+    met = tg.groupBy("League", "TeamID", "OppID", "Season").agg(F.count(F.lit(1)).alias("_games"))
+    opponents = met.groupBy("League", "TeamID", "OppID").agg(F.sum("_games").alias("_games"), F.collect_set("Season").alias("_seasons"))
+    return opponents.groupBy("League", "TeamID").agg(
+        F.count(F.lit(1)).alias("Opponents"), F.sum("_games").alias("Games"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("_seasons")))).cast("bigint").alias("Seasons"))
 
 
 def results_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ back to the Spark driver, where small result DataFrames are assembled.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -40,7 +41,7 @@ from courtline.plans.model_jobs import (
     training_set,
     validate_feature_table,
 )
-from courtline.session import work_dir
+from courtline.session import checkpoint_root, work_dir
 from courtline.sources import tables
 
 log = logging.getLogger(__name__)
@@ -418,9 +419,12 @@ def submission_build(spark: SparkSession, data_dir: str, model_dir: str | None =
 
     A league whose training fails falls back to its saved model in
     ``model_dir``; the other keeps its new one.  If a league has no requests or
-    no model at all, an error is raised and nothing is written.
+    no model at all, an error is raised and nothing is written.  Unless a folder
+    is given, the models of each data folder have their own under the checkpoint
+    folder, where later runs find them.
     """
-    model_dir = model_dir or work_dir(spark, "models")
+    if model_dir is None:
+        model_dir = f"{checkpoint_root(spark)}/submission-models-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
     out_dir = out_dir or work_dir(spark, "submission")
     feats = reused(submission_features(spark, data_dir))
     absent = set(LEAGUES) - set(_leagues(feats))

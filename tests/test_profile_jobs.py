@@ -52,7 +52,7 @@ def test_approx_quantiles_within_rank_error(spark):
             prev = v
 
 
-def test_approx_distinct_opponents_within_five_percent(spark):
+def test_distinct_opponents(spark):
     from courtline.plans.inputs import with_games
     d = sf_dir("odd")
     got = {(r.League, r.TeamID): r for r in J.approx_distinct_opponents(spark, d).collect()}
@@ -62,8 +62,7 @@ def test_approx_distinct_opponents_within_five_percent(spark):
     assert len(rows) == len(got)
     for league, team, opp, games, seasons in rows:
         r = got[(league, team)]
-        assert abs(r.Opponents - opp) <= 0.05 * opp
-        assert (r.Games, r.Seasons) == (games, seasons)
+        assert (r.Opponents, r.Games, r.Seasons) == (opp, games, seasons)
 
 
 def test_bundle_load_rejects_missing_league(spark):

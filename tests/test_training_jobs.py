@@ -143,6 +143,18 @@ def test_league_that_fails_uses_its_saved_model(spark, d, scratch, monkeypatch):
     assert saved["M"] > before["M"].trained_at and saved["W"] == before["W"].trained_at
 
 
+def test_later_run_finds_the_models_of_an_earlier_one(spark, d, monkeypatch):
+    train = J.train_league_model
+    monkeypatch.setattr(J, "train_league_model", lambda *args: train(*args, num_trees=3))
+    first = {r.ID: r.Pred for r in J.submission_build(spark, d).collect()}
+
+    def failing(*args):
+        raise RuntimeError("made-up failure for the test")
+
+    monkeypatch.setattr(J, "train_league_model", failing)
+    assert {r.ID: r.Pred for r in J.submission_build(spark, d).collect()} == first
+
+
 def test_empty_tables_are_refused(spark, d, scratch):
     rows = MJ.training_set(spark, d)
     with pytest.raises(MJ.FeatureTableError):
