@@ -58,6 +58,18 @@ def test_ratings_of_separate_parts_and_chains(spark):
     assert ratings.power_ratings(table.limit(0)).count() == 0
 
 
+def test_seasons_are_rated_in_few_jobs(spark):
+    """Seasons are solved side by side, so the steps of the fit are no Spark jobs; spread over all tasks they rate the same."""
+    games = regular_games(spark, sf_dir()).filter("Season IN (2010, 2011)")
+    spark.sparkContext.setJobGroup("ratings", "ratings of two seasons")
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in ratings.power_ratings(games).collect()}
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("ratings")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 12
+    spread = {tuple(r)[:4]: tuple(r)[4:] for r in ratings.power_ratings(games, season_games=0).collect()}
+    assert found.keys() == spread.keys() and all(found[k] == pytest.approx(spread[k], abs=1e-7) for k in found)
+
+
 def test_later_scores_change_no_earlier_features(spark):
     games = valid_games(spark, sf_dir()).filter("Season = 2010")
     day = 60
