@@ -77,3 +77,19 @@ def test_feature_generation_writes_league_tables_and_rejects(spark, scratch):
     # running again overwrites instead of appending
     again = J.generate_features(spark, d, f"{scratch}/out")
     assert again.count() == J.submission_features(spark, d).count()
+
+
+def test_field_pairs_do_not_shuffle_with_the_features(spark, monkeypatch):
+    """Made-up fields that span several lists: every pair comes once, and known pairs are left out before pairs are formed."""
+    from courtline.operators import matchups as M
+
+    monkeypatch.setattr(M, "LIST_TEAMS", 3)
+    field = spark.createDataFrame([("M", 2000, t) for t in range(20)] + [("W", 2000, t) for t in range(5)], "League string, Season int, TeamID long")
+    want = {(lg, 2000, a, b) for lg, n in (("M", 20), ("W", 5)) for a in range(n) for b in range(a + 1, n)}
+    rows = [tuple(r) for r in M.all_pairs(field).collect()]
+    assert len(rows) == len(want) and set(rows) == want
+    known = spark.createDataFrame([("M", 2000, 3, 7), ("M", 2000, 0, 19), ("W", 2000, 1, 2)], "League string, Season int, LowID long, HighID long")
+    rest = M.all_pairs(field, known)
+    rows = [tuple(r) for r in rest.collect()]
+    assert len(rows) == len(want) - 3 and set(rows) == want - {tuple(r) for r in known.collect()}
+    assert rest.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
