@@ -39,7 +39,8 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     imputed = P.impute(feats, DIFF_FEATURES, ["League"], "median")
     outcomes = M.game_outcomes(valid_games(spark, data_dir))
     labelled = M.attach_labels(imputed, outcomes).filter(F.col("Result").isNotNull())
-    return labelled.select(*KEYS, *[F.col(c).cast("double").alias(c) for c in DIFF_FEATURES], "Result")
+    # splits, folds and fits read the rows several times, and few of the games are in them
+    return reused(labelled.select(*KEYS, *[F.col(c).cast("double").alias(c) for c in DIFF_FEATURES], "Result"))
 
 
 _MEDIAN_CTE = """
