@@ -118,6 +118,25 @@ def test_grid_search_laws(spark):
         assert best.Rank == 1 and best.MeanLogLoss == min(r.MeanLogLoss for r in mine)
 
 
+def test_smaller_forests_come_from_one_fit(spark):
+    """Made-up rows: uncut, a forest predicts as it was fitted; cut at depth 0, every tree gives its sample's share."""
+    from courtline.operators.forests import smaller_forests
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    table = spark.range(300).selectExpr("id AS ID", "CAST(id * 37 % 101 AS double) AS a", "CAST(id * 53 % 89 AS double) AS b",
+                                        "CAST(id * 37 % 101 + id % 40 > 60 AS int) AS Result")
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="scaled").transform(table)
+    model = J._forest(6, None, 2).fit(rows)
+    whole = {r.ID: r.p for r in model.transform(rows).select("ID", vector_to_array("probability")[1].alias("p")).collect()}
+    found = {r.ID: r.Preds for r in smaller_forests(model, rows, "ID", [3, 6], [30, 0]).collect()}
+    assert found.keys() == whole.keys()
+    assert all(found[i][2] == pytest.approx(whole[i]) for i in whole)
+    shares = [t._java_obj.rootNode().impurityStats().prob(1.0) for t in model.trees]
+    assert {round(p[1], 9) for p in found.values()} == {round(sum(shares[:3]) / 3, 9)}
+    assert {round(p[3], 9) for p in found.values()} == {round(sum(shares) / 6, 9)}
+
+
 def test_submission_build_covers_every_request(spark, d):
     out = J.submission_build(spark, d).collect()
     ids = [r.ID for r in out]
