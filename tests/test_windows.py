@@ -56,3 +56,16 @@ def test_global_row_number_matches_window(spark):
     j = out.join(plain, "seq")
     assert j.count() == df.count()
     assert j.filter(F.col("n") != F.col("m")).count() == 0
+
+
+def test_rows_move_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.createDataFrame(_rows(), "k string, day int, seq long, v int")
+        out = blocked_running(df, ["k"], [F.col("day"), F.col("seq")], {"_bd": F.col("day")}, {"t": F.col("v").cast("bigint")})
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # the rows themselves once; the block totals for their sum, their window and the join
+    assert plan.count("Exchange hashpartitioning") == 4
