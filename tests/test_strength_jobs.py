@@ -5,7 +5,7 @@ import pytest
 from helpers import assert_same, sf_dir
 
 from courtline.operators import ratings
-from courtline.operators.matchup_history import pregame_features
+from courtline.operators.matchup_history import form_entering_last_meeting, pregame_features
 from courtline.plans import strength_jobs as J
 from courtline.plans.inputs import regular_games, valid_games
 from pyspark.sql import functions as F
@@ -76,3 +76,20 @@ def test_later_scores_change_no_earlier_features(spark):
     changed = games.withColumn("WScore", F.when(F.col("DayNum") >= day, F.col("LScore") + 1).otherwise(F.col("WScore")))
     rows = lambda g: {tuple(r) for r in pregame_features(g).join(games.filter(F.col("DayNum") <= day).select("GameSeq"), "GameSeq").collect()}
     assert rows(games) == rows(changed) and rows(games)
+
+
+def test_forms_of_both_teams_are_gathered_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        games = spark.createDataFrame([(1, "M", 2020, 5, "regular", 7, 70, 3, 60), (2, "M", 2020, 9, "regular", 3, 65, 7, 50)],
+                                      "GameSeq long, League string, Season int, DayNum int, Stage string, WTeamID long, WScore int, LTeamID long, LScore int")
+        requests = spark.createDataFrame([("a", "M", 2020, 3, 7), ("b", "M", 2020, 7, 3), ("c", "M", 2020, 3, 8)],
+                                         "ID string, League string, Season int, Team1ID long, Team2ID long")
+        out = form_entering_last_meeting(requests, games)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        rows = {r.ID: (r.Team1Form, r.Team2Form, r.FormDiff) for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert rows == {"a": (-1, 1, -2), "b": (1, -1, 2), "c": (None, None, None)}
+    assert plan.count("SortMergeJoin") == 2  # the running totals and the requests
