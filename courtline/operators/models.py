@@ -1,9 +1,9 @@
 """Per-league win-probability models on MLlib.
 
 A :class:`LeagueModel` bundles the fitted preprocessing (fill values for
-missing features, optional standardisation) with an MLlib ``PipelineModel``
-(``VectorAssembler`` + classifier).  Preprocessing is applied as plain column
-expressions, so scoring is one ``transform`` over the whole DataFrame; only
+missing features, optional standardisation) with a forest or, for other kinds,
+an MLlib ``PipelineModel`` (``VectorAssembler`` + classifier).  Preprocessing is applied as plain column
+expressions, so a whole DataFrame is scored at once; only
 the fitted statistics (a handful of numbers per league) pass through the
 Spark driver.
 """
@@ -23,6 +23,7 @@ from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.operators.grown_forest import GrownForest, fit_forest
 from courtline.operators.matchups import DIFF_FEATURES
 from courtline.operators.quantiles import exact_quantiles
 
@@ -90,6 +91,8 @@ class LeagueModel:
     metrics: dict = field(default_factory=dict)
     # corrects RawPred to Pred, where the model has been calibrated
     curve: IsotonicRegressionModel | None = None
+    # stands in for the pipeline of a random forest
+    forest: GrownForest | None = None
 
     # --- preparation and scoring ------------------------------------------------
     def prepare(self, df: DataFrame) -> DataFrame:
@@ -107,6 +110,10 @@ class LeagueModel:
 
     def score(self, df: DataFrame, pred_col: str = "Pred") -> DataFrame:
         """Add ``pred_col`` = P(Result = 1); input columns are kept."""
+        if self.forest is not None:
+            # prepared values go under other names, as the input columns are kept
+            ready = self.prepare(df.withColumn("_row", F.struct(*df.columns))).select("_row", *self.features)
+            return self.forest.chances(ready, pred_col).select("_row.*", pred_col)
         out = self.pipeline.transform(self.prepare(df))
         prob = vector_to_array(F.col("probability"))[1]
         keep = [c for c in df.columns]
@@ -114,6 +121,8 @@ class LeagueModel:
 
     def importances(self) -> list[tuple[str, float]]:
         """Tree importances, else absolute coefficients, else ones."""
+        if self.forest is not None:
+            return list(zip(self.features, self.forest.importances()))
         model = self.pipeline.stages[-1]
         if hasattr(model, "featureImportances"):
             vals = model.featureImportances.toArray().tolist()
@@ -136,10 +145,14 @@ class LeagueModel:
         """
         now = dt.datetime.now(dt.timezone.utc).isoformat()
         folder = f"saved-{uuid.uuid4().hex}"
-        self.pipeline.write().save(f"{path}/{folder}/pipeline")
+        if self.forest is not None:
+            self.forest.trees.write.parquet(f"{path}/{folder}/forest")
+        else:
+            self.pipeline.write().save(f"{path}/{folder}/pipeline")
         if self.curve is not None:
             self.curve.write().save(f"{path}/{folder}/curve")
-        row = self.metadata() | {"saved_at": now, "folder": folder, "calibrated": self.curve is not None}
+        row = self.metadata() | {"saved_at": now, "folder": folder, "calibrated": self.curve is not None,
+                                 "edges": self.forest and self.forest.edges}
         spark.createDataFrame([(json.dumps(row),)], "metadata string").coalesce(1).write.mode("append").text(f"{path}/metadata")
 
     @classmethod
@@ -147,8 +160,10 @@ class LeagueModel:
         """Load the model saved last under ``path``, without retraining."""
         meta = max((json.loads(r[0]) for r in spark.read.text(f"{path}/metadata").collect()), key=lambda m: m["saved_at"])
         folder = f"{path}/{meta['folder']}"
-        return cls(league=meta["league"], kind=meta["kind"], features=meta["features"],
-                   fills=meta["fills"], pipeline=PipelineModel.load(f"{folder}/pipeline"),
+        # models saved before forests had edges are pipelines
+        forest = GrownForest(meta["features"], meta["edges"], spark.read.parquet(f"{folder}/forest")) if meta.get("edges") else None
+        return cls(league=meta["league"], kind=meta["kind"], features=meta["features"], forest=forest,
+                   fills=meta["fills"], pipeline=None if forest else PipelineModel.load(f"{folder}/pipeline"),
                    scaler=meta["scaler"], trained_at=meta["trained_at"], metrics=meta["metrics"],
                    curve=IsotonicRegressionModel.load(f"{folder}/curve") if meta["calibrated"] else None)
 
@@ -179,6 +194,10 @@ def fit_league_model(train: DataFrame, league: str, kind: str = "random_forest",
                              *[F.stddev_pop(c).alias(f"s_{c}") for c in features]).first()
         model.scaler = {c: [stats[f"m_{c}"], stats[f"s_{c}"]] for c in features}
         prepared = model.prepare(train)
+    if kind == "random_forest":
+        model.forest = fit_forest(prepared, features, sum(counts.values()), **{"max_depth": MAX_TREE_DEPTH, "min_instances": MIN_LEAF_ROWS} | params)
+        model.trained_at = dt.datetime.now(dt.timezone.utc).isoformat()
+        return model
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     est = classifier(kind, n_rows=sum(counts.values()), **params)
     model.pipeline = Pipeline(stages=[assembler, est]).fit(prepared)
