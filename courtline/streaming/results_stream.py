@@ -43,7 +43,8 @@ def _changed(new: DataFrame, versions: str, epoch: int) -> DataFrame:
         stored = spark.read.schema(VERSION_SCHEMA).parquet(versions).filter((F.col("epoch") < epoch) & F.col("block").isin(blocks))
     else:
         stored = spark.createDataFrame([], VERSION_SCHEMA)
-    before = latest_versions(stored.join(new.select("GameSeq"), "GameSeq", "left_semi"))
+    # few stored games come again, so the many are looked up without being sorted
+    before = latest_versions(stored.select(*VERSION_COLUMNS).join(new.select("GameSeq").hint("shuffle_hash"), "GameSeq", "left_semi"))
     return (new.join(before.select("GameSeq", F.struct(*VERSION_COLUMNS).alias("old")), "GameSeq", "left")
             .filter(F.col("old").isNull() | (F.col("LoadedAt") > F.col("old.LoadedAt"))))
 
@@ -62,7 +63,8 @@ def run_changes_stream(spark: SparkSession, source_dir: str, state_dir: str, cha
         new = latest_versions(batch.select(*VERSION_COLUMNS)).withColumn("block", F.floor(F.col("GameSeq") / BLOCK_GAMES)).persist()
         try:
             changed = _changed(new, versions, epoch).persist()
-            changed.drop("old").write.mode("overwrite").partitionBy("block").parquet(f"{versions}/epoch={epoch}")
+            # one task writes a block, or each of them would be as many files as there are tasks
+            changed.drop("old").repartition("block").write.mode("overwrite").partitionBy("block").parquet(f"{versions}/epoch={epoch}")
             now = F.struct(*VERSION_COLUMNS, F.lit(1).alias("Sign"))
             then = F.struct(*[F.col(f"old.{c}").alias(c) for c in VERSION_COLUMNS], F.lit(-1).alias("Sign"))
             games = changed.select(F.inline(F.array(now, then))).filter(valid_game())

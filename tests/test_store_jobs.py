@@ -217,3 +217,17 @@ def test_replayed_and_late_batches_change_only_their_teams(spark, scratch):
                          {10: (1, 0, 75.0), 11: (0, 1, 60.0)}][i]
     written = [spark.read.parquet(f"{scratch}/state/changes/epoch={i}").count() for i in range(3)]
     assert written == [3, 2, 2]
+
+
+def test_each_block_of_a_batch_is_one_file(spark, scratch, monkeypatch):
+    """However many tasks compare the versions of games, stored files grow with the games alone."""
+    monkeypatch.setattr(S, "BLOCK_GAMES", 1000)
+    spark.range(4000).selectExpr(
+        "id AS GameSeq", "'M' AS League", "'regular' AS Stage", "2020 AS Season", "CAST(id % 100 AS int) AS DayNum", "101000 + id % 50 AS WTeamID", "80 AS WScore",
+        "102000 + id % 50 AS LTeamID", "70 AS LScore", "'H' AS WLoc", "0 AS NumOT", "timestamp_seconds(id) AS LoadedAt").coalesce(1).write.parquet(f"{scratch}/landing")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert S.streaming_standings(spark, f"{scratch}/landing", f"{scratch}/state").agg({"GamesPlayed": "sum"}).first()[0] == 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(spark.read.parquet(f"{scratch}/state/versions").inputFiles()) == 4
