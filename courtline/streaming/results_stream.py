@@ -33,6 +33,8 @@ VERSION_COLUMNS = ["GameSeq", "LoadedAt", "League", "Stage", "Season", "DayNum",
 VERSION_SCHEMA = ", ".join(f"{c} {GAME_RESULTS_SCHEMA[c].dataType.simpleString()}" for c in VERSION_COLUMNS) + ", epoch long, block long"
 # Versions are stored by ranges of so many games; a batch reads only the ranges that it has games in.
 BLOCK_GAMES = 1 << 20
+# Tasks that write a batch's ranges, for each core.
+WRITERS_PER_CORE = 2
 
 
 def _changed(new: DataFrame, versions: str, epoch: int) -> DataFrame:
@@ -63,8 +65,8 @@ def run_changes_stream(spark: SparkSession, source_dir: str, state_dir: str, cha
         new = latest_versions(batch.select(*VERSION_COLUMNS)).withColumn("block", F.floor(F.col("GameSeq") / BLOCK_GAMES)).persist()
         try:
             changed = _changed(new, versions, epoch).persist()
-            # one task writes a block, or each of them would be as many files as there are tasks
-            changed.drop("old").repartition("block").write.mode("overwrite").partitionBy("block").parquet(f"{versions}/epoch={epoch}")
+            # one task writes a block, or each of them would be as many files as there are tasks; left alone, Spark gives many blocks to few tasks
+            changed.drop("old").repartition(WRITERS_PER_CORE * spark.sparkContext.defaultParallelism, "block").write.mode("overwrite").partitionBy("block").parquet(f"{versions}/epoch={epoch}")
             now = F.struct(*VERSION_COLUMNS, F.lit(1).alias("Sign"))
             then = F.struct(*[F.col(f"old.{c}").alias(c) for c in VERSION_COLUMNS], F.lit(-1).alias("Sign"))
             games = changed.select(F.inline(F.array(now, then))).filter(valid_game())

@@ -231,3 +231,13 @@ def test_each_block_of_a_batch_is_one_file(spark, scratch, monkeypatch):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(spark.read.parquet(f"{scratch}/state/versions").inputFiles()) == 4
+
+
+def test_blocks_of_a_batch_are_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "BLOCK_GAMES", 100)
+    spark.range(4000).selectExpr(
+        "id AS GameSeq", "'M' AS League", "'regular' AS Stage", "2020 AS Season", "CAST(id % 100 AS int) AS DayNum", "101000 + id % 50 AS WTeamID", "80 AS WScore",
+        "102000 + id % 50 AS LTeamID", "70 AS LScore", "'H' AS WLoc", "0 AS NumOT", "timestamp_seconds(id) AS LoadedAt").coalesce(1).write.parquet(f"{scratch}/landing")
+    S.streaming_standings(spark, f"{scratch}/landing", f"{scratch}/state")
+    files = spark.read.parquet(f"{scratch}/state/versions").inputFiles()
+    assert len(files) == 40 and len({f.rsplit("/", 1)[1].split("-")[1] for f in files}) > 1
