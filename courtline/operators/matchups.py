@@ -15,8 +15,7 @@ from courtline.functions.keys import (
     format_matchup_id,
     pair_high,
     pair_low,
-    matchup_id_parts,
-    parse_matchup_parts,
+    parse_matchup_id,
 )
 from courtline.operators.games import stage_rank
 from courtline.sources.sinks import kept_table
@@ -85,10 +84,15 @@ def head_to_head_records(games: DataFrame) -> DataFrame:
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Every request line with Valid, Season, Team1ID, Team2ID (NULL when invalid)."""
-    split = requests.select("ID", matchup_id_parts("ID").alias("_parts"))
-    return split.select("ID", parse_matchup_parts("_parts").alias("_p")).select(
-        "ID", "_p.Valid", "_p.Season", "_p.Team1ID", "_p.Team2ID")
+    """Every request line with Valid, Season, Team1ID, Team2ID (NULL when invalid).
+
+    The numbers are generated as a row of their own, so an ID is parsed once
+    however often later steps use them.
+    """
+    parsed = requests.select("*", F.inline(F.array(parse_matchup_id("ID"))))
+    valid = F.col("Season").isNotNull() & F.col("Team1ID").isNotNull() & F.col("Team2ID").isNotNull()
+    return parsed.select(*requests.columns, valid.alias("Valid"),
+                         *[F.when(valid, F.col(c)).alias(c) for c in ("Season", "Team1ID", "Team2ID")])
 
 
 def league_requests(requests: DataFrame, league_digit: int) -> DataFrame:

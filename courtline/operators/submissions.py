@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.keys import pair_high, pair_low, parse_matchup_id
+from courtline.functions.keys import pair_high, pair_low
+from courtline.operators.matchups import parse_requests
 
 
 class SubmissionError(ValueError):
@@ -28,7 +29,7 @@ def pair_chances(submission: DataFrame) -> DataFrame:
     Of a pair given in both orders, the row with the lower ID first counts.
     IDs that do not parse are left out.
     """
-    rows = submission.select("ID", parse_matchup_id("ID").alias("m"), "Pred").filter("m.Valid").select("ID", "m.*", "Pred")
+    rows = parse_requests(submission.select("ID", "Pred")).filter("Valid")
     turned = F.col("Team1ID") > F.col("Team2ID")
     return rows.groupBy("Season", pair_low("Team1ID", "Team2ID").alias("LowID"), pair_high("Team1ID", "Team2ID").alias("HighID")).agg(
         F.min_by(F.when(turned, 1 - F.col("Pred")).otherwise(F.col("Pred")), F.struct(turned, F.col("ID"))).alias("LowPred"))

@@ -14,8 +14,7 @@ from courtline.operators.matchups import DIFF_FEATURES
 from courtline.operators.metrics import row_loss
 from courtline.operators.models import LeagueModel, fit_league_model
 from courtline.plans.inputs import reused
-from courtline.plans.matchup_jobs import submission_features
-from courtline.plans.model_jobs import training_set
+from courtline.plans.model_jobs import features_and_training_set, training_set
 from courtline.plans.training_jobs import _parallel, _stratified, _union, fit_input, labelled_by_league
 from courtline.session import work_dir
 
@@ -37,7 +36,8 @@ def calibrated_predictions(spark: SparkSession, data_dir: str, model_dir: str |
     correction on the first fold, from a model and a curve made without it.
     """
     model_dir = model_dir or work_dir(spark, "calibrated")
-    labelled = fit_input(P.assign_folds(training_set(spark, data_dir), ["League", "Result"], folds, 42))
+    feats, known_rows = features_and_training_set(spark, data_dir)
+    labelled = fit_input(P.assign_folds(known_rows, ["League", "Result"], folds, 42))
     leagues = labelled_by_league(labelled)
 
     def fit(task: tuple[str, tuple[int, ...]]) -> LeagueModel:
@@ -56,7 +56,7 @@ def calibrated_predictions(spark: SparkSession, data_dir: str, model_dir: str |
     def unseen(league: str, first: tuple[int, ...], numbers: range) -> DataFrame:
         return _union([raw(league, (*first, k), leagues[league].filter(F.col("Fold") == k)) for k in numbers], RAW, spark)
 
-    others = reused(submission_features(spark, data_dir).join(labelled.select("ID"), "ID", "left_anti").withColumn("Result", F.lit(None).cast("int")))
+    others = reused(feats.join(labelled.select("ID"), "ID", "left_anti").withColumn("Result", F.lit(None).cast("int")))
 
     def calibrate(league: str) -> DataFrame:
         known = reused(unseen(league, (), range(folds)))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import games as G
+from courtline.operators import matchups as M
 from courtline.operators import stats as S
 from courtline.session import checkpoint_root
 from courtline.sources import tables
@@ -80,6 +81,13 @@ def valid_games(spark: SparkSession, data_dir: str, stages: tuple[str, ...] | No
     return games
 
 
+def requested_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid games of the seasons that matchups are requested for; no others bear on a request."""
+    seasons = M.requested_pairs(tables.matchup_requests(spark, data_dir)).select("Season").distinct()
+    games = valid_games(spark, data_dir).join(F.broadcast(seasons), "Season", "left_semi")
+    return games.select("GameSeq", "League", "Season", "Stage", "DayNum", "WTeamID", "WScore", "LTeamID", "LScore")
+
+
 def regular_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_games(spark, data_dir, ("regular",))
 

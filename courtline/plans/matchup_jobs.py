@@ -12,10 +12,10 @@ from courtline.operators import form
 from courtline.operators import games as G
 from courtline.operators import matchups as M
 from courtline.operators import stats as S
-from courtline.plans.inputs import regular_games, reused, team_season_table, valid_games, with_games
+from courtline.plans.inputs import regular_games, requested_games, reused, team_season_table, valid_games, with_games
 from courtline.session import work_dir
 from courtline.sources import tables
-from courtline.sources.sinks import read_feature_tables, write_feature_tables
+from courtline.sources.sinks import kept_table, read_feature_tables, write_feature_tables
 
 log = logging.getLogger(__name__)
 
@@ -142,10 +142,14 @@ WHERE Valid AND (floor(Team1ID / 100000)::BIGINT % 10) = 1
 """)
 
 
-def submission_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team-minus-team statistic differences for every distinct requested matchup."""
-    return M.submission_features(tables.matchup_requests(spark, data_dir),
-                                 team_season_table(spark, data_dir))
+def submission_features(spark: SparkSession, data_dir: str, games: DataFrame | None = None) -> DataFrame:
+    """Team-minus-team statistic differences for every distinct requested matchup.
+
+    ``games`` are the requested seasons' valid games, for jobs that have written them.
+    """
+    games = requested_games(spark, data_dir) if games is None else games
+    table = S.team_season_table(games.filter("Stage = 'regular'"), tables.teams(spark, data_dir), tables.tourney_seeds(spark, data_dir))
+    return M.submission_features(tables.matchup_requests(spark, data_dir), table)
 
 
 SUBMISSION_FEATURES_SQL = with_requests("SELECT * FROM submission_features")
@@ -160,7 +164,7 @@ def generate_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or work_dir(spark, "features")
     requests = tables.matchup_requests(spark, data_dir)
-    feats = M.submission_features(requests, team_season_table(spark, data_dir))
+    feats = submission_features(spark, data_dir)
     write_feature_tables(feats, M.rejected_requests(requests), out_dir)
     return read_feature_tables(spark, out_dir)
 
@@ -209,8 +213,9 @@ WHERE g.Stage = 'tourney'
 
 def labelled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submission features with Result (oriented to Team1) and LabelSource."""
-    feats = submission_features(spark, data_dir)
-    outcomes = M.game_outcomes(valid_games(spark, data_dir))
+    games = kept_table(requested_games(spark, data_dir), "games")
+    feats = submission_features(spark, data_dir, games)
+    outcomes = M.game_outcomes(games)
     return M.attach_labels(feats, outcomes)
 
 

@@ -19,8 +19,9 @@ from courtline.operators import matchups as M
 from courtline.operators import metrics as X
 from courtline.operators import prepare as P
 from courtline.operators.matchups import DIFF_FEATURES
-from courtline.plans.inputs import reused, valid_games
+from courtline.plans.inputs import requested_games, reused
 from courtline.plans.matchup_jobs import submission_features, with_requests
+from courtline.sources.sinks import kept_table
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +36,17 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     The medians are taken over all requested rows of the league before the
     unlabelled rows are dropped.
     """
-    feats = reused(submission_features(spark, data_dir))
+    return features_and_training_set(spark, data_dir)[1]
+
+
+def features_and_training_set(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The features of every request and the training set, both written, from one pass over the feed."""
+    games = kept_table(requested_games(spark, data_dir), "games")
+    feats = reused(submission_features(spark, data_dir, games))
     imputed = P.impute(feats, DIFF_FEATURES, ["League"], "median")
-    outcomes = M.game_outcomes(valid_games(spark, data_dir))
-    labelled = M.attach_labels(imputed, outcomes).filter(F.col("Result").isNotNull())
+    labelled = M.attach_labels(imputed, M.game_outcomes(games)).filter(F.col("Result").isNotNull())
     # splits, folds and fits read the rows several times, and few of the games are in them
-    return reused(labelled.select(*KEYS, *[F.col(c).cast("double").alias(c) for c in DIFF_FEATURES], "Result"))
+    return feats, reused(labelled.select(*KEYS, *[F.col(c).cast("double").alias(c) for c in DIFF_FEATURES], "Result"))
 
 
 _MEDIAN_CTE = """

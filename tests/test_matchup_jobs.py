@@ -5,6 +5,7 @@ import logging
 import pytest
 from helpers import assert_same, sf_dir
 
+from courtline.operators import matchups as M
 from courtline.plans import matchup_jobs as J
 
 CASES = [
@@ -93,3 +94,10 @@ def test_field_pairs_do_not_shuffle_with_the_features(spark, monkeypatch):
     rows = [tuple(r) for r in rest.collect()]
     assert len(rows) == len(want) - 3 and set(rows) == want - {tuple(r) for r in known.collect()}
     assert rest.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_an_id_is_parsed_once_however_often_its_numbers_are_used(spark):
+    requests = spark.createDataFrame([(" 2021_101001_101002\n",), ("2021_101001",), ("2021_1_99999999999999999999",), (None,)], "ID string")
+    pairs = M.requested_pairs(requests)
+    assert [tuple(r) for r in pairs.collect()] == [(2021, 101001, 101002)]
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(") == 3
