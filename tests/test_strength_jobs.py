@@ -1,5 +1,7 @@
 """Ratings against a dense solution, and the other measures against reference SQL."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from helpers import assert_same, sf_dir
@@ -8,6 +10,8 @@ from courtline.operators import ratings
 from courtline.operators.matchup_history import form_entering_last_meeting, pregame_features
 from courtline.plans import strength_jobs as J
 from courtline.plans.inputs import regular_games, valid_games
+from courtline.plans.model_jobs import training_set
+from courtline.sources import tables
 from pyspark.sql import functions as F
 
 
@@ -93,3 +97,19 @@ def test_forms_of_both_teams_are_gathered_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert rows == {"a": (-1, 1, -2), "b": (1, -1, 2), "c": (None, None, None)}
     assert plan.count("SortMergeJoin") == 2  # the running totals and the requests
+
+
+def test_features_and_what_belongs_to_them_come_from_one_pass_over_the_feed(spark, scratch, monkeypatch):
+    """Made-up tables: 1 beat 3 and 2 lost to 3 in 2021; games of 2020 are not asked for."""
+    team = lambda n: 101000 + n
+    games = [(i, "M", "regular", season, i, team(w), 70, team(l), 60, "H", 0, dt.datetime(2021, 1, 1))
+             for i, (season, w, l) in enumerate([(2021, 1, 3), (2021, 3, 2), (2021, 1, 2), (2020, 2, 4), (2020, 1, 4)])]
+    rows = {"game_results": games, "teams": [(team(n), "M", str(n), 2000, 2025) for n in range(1, 5)], "tourney_seeds": [], "matchup_requests": [(f"2021_{team(1)}_{team(2)}",)]}
+    for name, table in rows.items():
+        spark.createDataFrame(table, tables.SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    read, reads = tables.game_results, []
+    monkeypatch.setattr(tables, "game_results", lambda *args: reads.append(1) or read(*args))
+    row = J.common_opponents(spark, scratch).first()
+    assert (row.CommonOpponents, row.CommonWinPctDiff, row.CommonMarginDiff, len(reads)) == (1, 1.0, 20.0, 1)
+    row = training_set(spark, scratch).first()
+    assert (row.Result, row.WinPctDiff, len(reads)) == (1, 1.0, 2)
